@@ -194,3 +194,44 @@ def page_label_verdicts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
         label.alias("label"),
         F.when(label.isNotNull(), page_label_number(upper)).alias("page_number"),
     )
+
+
+def _delivery_overlap(log: str, first_raw: DataFrame, late_raw: DataFrame, value: str, clean, ts: str) -> DataFrame:
+    cols = ["user", "session_id", "timestamp", value]
+    first_rows = first_raw.select(*cols).distinct()
+    cond = [late_raw[c].eqNullSafe(first_rows[c]) for c in cols]
+    resent = late_raw.join(first_rows, cond, "left_semi")
+    first_clean = clean(first_raw)
+    late_clean = clean(late_raw)
+    key = ["user_id", "session_id", ts]
+    new_keys = late_clean.select(*key).join(first_clean.select(*key), key, "left_anti")
+    known = (
+        late_clean.select("user_id", "session_id").distinct()
+        .join(first_clean.select("user_id", "session_id").distinct(), ["user_id", "session_id"], "left_semi")
+    )
+    late_rows = late_raw.agg(F.count(F.lit(1)).alias("n"))
+    return late_rows.select(
+        F.lit(log).alias("log"),
+        F.col("n").alias("late_rows"),
+        resent.agg(F.count(F.lit(1))).scalar().alias("resent"),
+        new_keys.agg(F.count(F.lit(1))).scalar().alias("new_keys"),
+        known.agg(F.count(F.lit(1))).scalar().alias("known_sessions"),
+    )
+
+
+def late_delivery_overlap(
+    views: DataFrame,
+    late_views: DataFrame,
+    purchases: DataFrame,
+    late_purchases: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """What each late delivery adds: resent rows, new clean keys and known sessions it extends."""
+    return _delivery_overlap(
+        "page_views", views, late_views, "page", lambda d: clean_page_views(d, rules), "browse_timestamp"
+    ).unionByName(
+        _delivery_overlap(
+            "purchases", purchases, late_purchases, "transaction", lambda d: clean_purchases(d, rules),
+            "transaction_timestamp",
+        )
+    )

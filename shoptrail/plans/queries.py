@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import behaviour, cleaning, journeys, reports
+from shoptrail.operators import approx, behaviour, cleaning, journeys, markov, models, quality, reports
+from shoptrail.plans import curation, dashboard
 from shoptrail.plans.catalog import ShopLogs
+from shoptrail.plans.scratch import scratch_folder
+from shoptrail.schemas import STORED_CONTRACTS
 from shoptrail.sources import raw
+from shoptrail.sources.store import TableStore
 
 
 def _logs(spark: SparkSession, folder: str) -> ShopLogs:
@@ -253,3 +257,124 @@ def ordered_page_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def common_purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
     logs = _logs(spark, folder)
     return behaviour.common_purchase_paths(logs.views, logs.purchases, logs.time_to_purchase)
+
+
+# Estimates -----------------------------------------------------------------
+
+
+def approx_page_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_page_popularity(_logs(spark, folder).views)
+
+
+def approx_page_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_page_visitors(_logs(spark, folder).views)
+
+
+def approx_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_sessions(_logs(spark, folder).views)
+
+
+def approx_time_to_purchase_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_time_to_purchase_quantiles(_logs(spark, folder).time_to_purchase)
+
+
+def heavy_hitter_users(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_hitter_users(_logs(spark, folder).views)
+
+
+def sample_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.sample_sessions(_logs(spark, folder).views)
+
+
+# Chains and models -----------------------------------------------------------
+
+
+def markov_purchase_probability(spark: SparkSession, folder: str) -> DataFrame:
+    logs = _logs(spark, folder)
+    return markov.markov_purchase_probability(spark, logs.views, logs.purchases)
+
+
+def markov_removal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    logs = _logs(spark, folder)
+    return markov.markov_removal_effect(spark, logs.views, logs.purchases)
+
+
+def page_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
+    logs = _logs(spark, folder)
+    return markov.page_transition_rank(spark, logs.views, behaviour.page_transitions(logs.views))
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    logs = _logs(spark, folder)
+    return models.purchase_propensity(logs.views, logs.purchases)
+
+
+def session_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    logs = _logs(spark, folder)
+    return models.session_clusters(logs.views, logs.purchases)
+
+
+# Contracts, landing and the curated store -------------------------------------
+
+
+def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    logs = _logs(spark, folder)
+    tables = curation.build_curated_tables(logs.views, logs.purchases)
+    return quality.contract_violations(tables, STORED_CONTRACTS)
+
+
+def land_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
+    logs = _logs(spark, folder)
+    lake = scratch_folder(spark, "lake")
+    return raw.land_raw_logs(spark, logs.raw_page_views, logs.raw_purchases, lake)
+
+
+def curate_journey_tables(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    logs = _logs(spark, folder)
+    target = store_root or scratch_folder(spark, "curated")
+    return curation.curate_journey_tables(
+        spark, logs.raw_page_views, logs.raw_purchases, target, "overwrite",
+        inputs=f"{logs.path('page_views')}|{logs.path('purchases')}",
+    )
+
+
+def upsert_late_page_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate the first delivery into a store, merge the late views, and return the merged table."""
+    logs = _logs(spark, folder)
+    target = scratch_folder(spark, "curated")
+    curate_journey_tables(spark, folder, target).collect()
+    store = TableStore(spark, target)
+    merged = curation.upsert_clean_views(curation.stored_clean_views(store), logs.raw_late_page_views)
+    return merged
+
+
+def upsert_late_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    logs = _logs(spark, folder)
+    target = scratch_folder(spark, "curated")
+    curate_journey_tables(spark, folder, target).collect()
+    store = TableStore(spark, target)
+    return curation.upsert_clean_purchases(curation.stored_clean_purchases(store), logs.raw_late_purchases)
+
+
+def refresh_curated_tables_after_late_batch(spark: SparkSession, folder: str) -> DataFrame:
+    logs = _logs(spark, folder)
+    target = scratch_folder(spark, "curated")
+    curate_journey_tables(spark, folder, target).collect()
+    return curation.refresh_after_late_batch(
+        spark, target, logs.raw_late_page_views, logs.raw_late_purchases,
+        inputs=f"{logs.path('late_page_views')}|{logs.path('late_purchases')}",
+    )
+
+
+def late_delivery_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    logs = _logs(spark, folder)
+    return cleaning.late_delivery_overlap(
+        logs.raw_page_views, logs.raw_late_page_views, logs.raw_purchases, logs.raw_late_purchases
+    )
+
+
+def dashboard_report_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate the logs into a store, then build every dashboard dataset from the stored tables."""
+    target = scratch_folder(spark, "curated")
+    curate_journey_tables(spark, folder, target).collect()
+    return dashboard.dashboard_datasets_long(dashboard.dashboard_datasets(TableStore(spark, target)))
