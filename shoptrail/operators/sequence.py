@@ -56,7 +56,7 @@ def with_sequence_context(
     b = "_seq_bucket"
     x = df.withColumn(b, _bucket(ts, bucket_seconds))
     w = Window.partitionBy(*keys, b).orderBy(ts)
-    local = [F.lag(ts).over(w).alias("_seq_lag_ts"), F.lead(ts).over(w).alias("_seq_lead_ts")]
+    local = [F.lag(ts).over(w).alias("_seq_edge_lag"), F.lead(ts).over(w).alias("_seq_edge_lead")]
     local += [F.lag(c).over(w).alias(f"_seq_lag_{c}") for c in previous]
     local += [F.lead(c).over(w).alias(f"_seq_lead_{c}") for c in following]
     if position:
@@ -87,8 +87,8 @@ def with_sequence_context(
     joined = x.join(edges, [*keys, b], "left")
 
     out = []
-    first_in_bucket = F.col("_seq_lag_ts").isNull()
-    last_in_bucket = F.col("_seq_lead_ts").isNull()
+    first_in_bucket = F.col("_seq_edge_lag").isNull()
+    last_in_bucket = F.col("_seq_edge_lead").isNull()
     for c in previous:
         out.append(
             F.when(first_in_bucket, F.col(f"_seq_prev_bucket.{c}"))

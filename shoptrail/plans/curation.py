@@ -245,3 +245,52 @@ def refresh_after_late_batch(
     finally:
         views.unpersist()
         purchases.unpersist()
+
+
+def _jdbc_table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:
+    try:
+        spark.read.jdbc(url, table, properties=properties).schema
+        return True
+    except Exception:
+        return False
+
+
+def publish_jdbc(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    url: str,
+    properties: dict | None = None,
+    mode: str = "overwrite",
+    max_length: int = 50,
+) -> DataFrame:
+    """Check and write the six tables to a relational database over JDBC.
+
+    Contracts are checked for all six tables, and in append mode every key is
+    checked against the stored rows, before the first write.  Rejected rows
+    go to ``<table>_rejects``.  Unlike the file store, a JDBC write commits
+    per partition, so a stop in the middle of a table can leave part of it;
+    re-run in overwrite mode to repair.
+    """
+    properties = dict(properties or {})
+    keep, reject = split_rejects(tables, max_length)
+    check_contracts(keep, max_length)
+    if mode == "append":
+        for name, df in keep.items():
+            if not _jdbc_table_exists(spark, url, name, properties):
+                continue
+            key = list(CONTRACTS[name].key)
+            existing = spark.read.jdbc(url, name, properties=properties).select(*key)
+            if df.select(*key).join(existing, key, "left_semi").limit(1).count():
+                raise KeyConflictError(f"append would repeat keys already stored in {name}; nothing written")
+    counts = []
+    for name in TABLE_ORDER:
+        keep[name].write.jdbc(url, name, mode=mode, properties=properties)
+        reject[name].write.jdbc(url, f"{name}_rejects", mode=mode, properties=properties)
+        counts.append(
+            (
+                name,
+                spark.read.jdbc(url, name, properties=properties).count(),
+                spark.read.jdbc(url, f"{name}_rejects", properties=properties).count(),
+            )
+        )
+    return spark.createDataFrame(counts, "table_name string, rows_written bigint, rows_rejected bigint")
