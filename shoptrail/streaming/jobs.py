@@ -21,27 +21,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from shoptrail.functions.rules import DEFAULT_RULES, CleaningRules
 from shoptrail.operators import cleaning
 from shoptrail.schemas import KEY, RAW_PAGE_VIEWS, RAW_PURCHASES
 from shoptrail.streaming.sinks import BatchFolderSink, read_appended, read_latest_by_key
 
-CLEAN_VIEW_SCHEMA = StructType.fromDDL(
-    "user_id string, session_id string, browse_timestamp timestamp_ntz, page string"
+
+
+def _struct(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(n, t) for n, t in fields])
+
+
+_VIEW = _struct(("browse_timestamp", TimestampNTZType()), ("page", StringType()))
+_PURCHASE = _struct(("transaction_timestamp", TimestampNTZType()), ("transaction", StringType()))
+CLEAN_VIEW_SCHEMA = _struct(
+    ("user_id", StringType()), ("session_id", StringType()), *[(f.name, f.dataType) for f in _VIEW.fields]
 )
-CLEAN_PURCHASE_SCHEMA = StructType.fromDDL(
-    "user_id string, session_id string, transaction_timestamp timestamp_ntz, transaction string"
+CLEAN_PURCHASE_SCHEMA = _struct(
+    ("user_id", StringType()), ("session_id", StringType()), *[(f.name, f.dataType) for f in _PURCHASE.fields]
 )
-QUARANTINE_VIEW_SCHEMA = StructType.fromDDL(
-    "user string, session_id string, timestamp string, page string, reason string"
+QUARANTINE_VIEW_SCHEMA = _struct(
+    ("user", StringType()), ("session_id", StringType()), ("timestamp", StringType()), ("page", StringType()),
+    ("reason", StringType()),
 )
-SESSION_STATE_SCHEMA = StructType.fromDDL(
-    "user_id string, session_id string, "
-    "first_view struct<browse_timestamp:timestamp_ntz,page:string>, "
-    "last_view struct<browse_timestamp:timestamp_ntz,page:string>, "
-    "first_purchase struct<transaction_timestamp:timestamp_ntz,transaction:string>"
+SESSION_STATE_SCHEMA = _struct(
+    ("user_id", StringType()), ("session_id", StringType()), ("first_view", _VIEW), ("last_view", _VIEW),
+    ("first_purchase", _PURCHASE),
 )
 
 
