@@ -1,8 +1,11 @@
 """Estimates for fast dashboards on large logs, with stated error bounds.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
-fixed-size sketches merge map-side, so a page or a day never gathers its ids
-in one place.  Quantiles use Spark's Greenwald-Khanna sketch
+Distinct counts use Spark's built-in Apache DataSketches HLL sketches
+(``hll_sketch_agg``).  They merge map-side, so a page or a day never gathers
+its ids in one place, and they stay small for small groups (exact coupon
+lists until a group grows), which matters because page labels are heavily
+skewed: ten labels carry nearly all views and hundreds of junk-suffixed
+labels carry a handful each.  Quantiles use Spark's Greenwald-Khanna sketch
 (``percentile_approx``).
 """
 
@@ -13,32 +16,42 @@ from pyspark.sql import functions as F
 
 from shoptrail.schemas import KEY
 
-# Relative standard deviation of the HyperLogLog++ sketches.  0.4% leaves the
-# 2% bound at about five standard deviations; each sketch is ~100 KB.
-DEFAULT_RSD = 0.004
+# log2 of the HLL sketch size: 2^16 buckets give a relative standard error
+# of about 0.4%, leaving the 2% bound at five standard errors.  A full
+# sketch is 64 KB; small groups stay far smaller.
+DEFAULT_LG_K = 16
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
 DEFAULT_QUANTILE_ACCURACY = 10_000
 
 
-def approx_page_popularity(views: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct(c, lg_k: int = DEFAULT_LG_K):
+    """Estimated number of distinct non-null values of ``c``, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_page_popularity(views: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct ``session_id`` values per page label."""
     return views.groupBy(F.col("page").alias("page_num")).agg(
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("popularity")
+        approx_distinct(F.col("session_id"), lg_k).alias("popularity")
     )
 
 
-def approx_page_visitors(views: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_page_visitors(views: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct ``user_id`` values per page label."""
     return views.groupBy(F.col("page").alias("page_num")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("visited")
+        approx_distinct(F.col("user_id"), lg_k).alias("visited")
     )
 
 
-def approx_daily_sessions(views: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated distinct sessions (user and session id) and users per UTC date."""
+def approx_daily_sessions(views: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Estimated distinct sessions (user and session id) and users per UTC date.
+
+    A session is sketched through a 64-bit hash of its two ids; collisions
+    are negligible next to the sketch's error.
+    """
     return views.groupBy(F.to_date("browse_timestamp").alias("day")).agg(
-        F.approx_count_distinct(F.struct(*KEY), rsd).cast("double").alias("sessions"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users"),
+        approx_distinct(F.xxhash64(*KEY), lg_k).alias("sessions"),
+        approx_distinct(F.col("user_id"), lg_k).alias("users"),
     )
 
 
