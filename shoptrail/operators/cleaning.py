@@ -138,14 +138,15 @@ def _log_summary(log: str, checked: DataFrame, clean: DataFrame, reasons) -> Dat
         F.count_if(F.col("reason").isNull()).alias("_valid"),
     )
     kept = clean.agg(F.count(F.lit(1)).alias("kept"))
-    # Both sides are single-row aggregates; the scalar subquery keeps it a plain projection.
-    return counts.select(
+    # The clean count is a scalar subquery, evaluated once, not a join.
+    with_kept = counts.select("*", kept.scalar().alias("kept"))
+    return with_kept.select(
         F.lit(log).alias("log"),
         "raw_rows",
         *[F.col(r).alias(r) for r in reasons[:4]],
         F.col(reasons[4]).alias("bad_value"),
-        (F.col("_valid") - kept.scalar()).alias("duplicates"),
-        kept.scalar().alias("kept"),
+        (F.col("_valid") - F.col("kept")).alias("duplicates"),
+        "kept",
     )
 
 
