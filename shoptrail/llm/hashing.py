@@ -40,12 +40,17 @@ def word_hashes(data: bytes) -> np.ndarray:
 
 def _hashes(raw: np.ndarray) -> np.ndarray:
     """A word's hash is a polynomial in its bytes: the difference of two running sums, shifted back to the word's start."""
-    bits = max(12, int(len(raw)).bit_length())
-    up, down = _powers(_FACTOR, bits), _powers(pow(_FACTOR, -1, 1 << 64), bits)
     inside = np.zeros(len(raw) + 2, np.int8)
     inside[1:-1] = (raw != 32) & ((raw < 9) | (raw > 13))
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    sums, shifts = prefix_sums(raw)
+    return mix((sums[ends] - sums[starts]) * shifts[starts])
+
+
+def prefix_sums(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and shifts: ``(sums[j] - sums[i]) * shifts[i]`` depends only on the bytes from i to j."""
+    bits = max(12, int(len(raw)).bit_length())
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw + np.uint64(1)) * up[:len(raw)], dtype=np.uint64, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    np.cumsum((raw + np.uint64(1)) * _powers(_FACTOR, bits)[:len(raw)], dtype=np.uint64, out=sums[1:])
+    return sums, _powers(pow(_FACTOR, -1, 1 << 64), bits)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import bpe, minhash, toxicity
+from shoptrail.llm import bpe, minhash, suffixes, toxicity
 from shoptrail.llm.common import table
 
 HELD_OUT = "crc32(cast(coalesce(cast(doc_id as string), '') as binary)) % 4 = 2"
@@ -38,3 +38,9 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their pairs of adjacent words."""
     return minhash.near_duplicates(table(spark, folder, "documents"), words=2)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of 50 bytes of earlier ones, and a digest of the rest."""
+    cut = suffixes.without_repeats(table(spark, folder, "documents").select("doc_id", "text"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
