@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import bpe, minhash, suffixes, toxicity
+from shoptrail.llm import bpe, minhash, mixing, suffixes, toxicity
 from shoptrail.llm.common import table
 
 HELD_OUT = "crc32(cast(coalesce(cast(doc_id as string), '') as binary)) % 4 = 2"
@@ -44,3 +44,9 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages of 50 bytes of earlier ones, and a digest of the rest."""
     cut = suffixes.without_repeats(table(spark, folder, "documents").select("doc_id", "text"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, to meet each source's target."""
+    mixed = mixing.mix_sources(table(spark, folder, "documents").select("doc_id", "text", "source"), weights=(5, 2, 1), most=3)
+    return mixed.select("doc_id", "size", "source_size", "target", F.expr("size * size(places) as taken"))
