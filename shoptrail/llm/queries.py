@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import bpe, minhash, mixing, suffixes, toxicity
+from shoptrail.llm import bpe, minhash, mixing, neighbours, suffixes, topk, toxicity
 from shoptrail.llm.common import table
 
 HELD_OUT = "crc32(cast(coalesce(cast(doc_id as string), '') as binary)) % 4 = 2"
@@ -50,3 +50,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, to meet each source's target."""
     mixed = mixing.mix_sources(table(spark, folder, "documents").select("doc_id", "text", "source"), weights=(5, 2, 1), most=3)
     return mixed.select("doc_id", "size", "source_size", "target", F.expr("size * size(places) as taken"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all other vectors."""
+    vectors = table(spark, folder, "embeddings")
+    return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of at least 0.98."""
+    return neighbours.near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.98)
