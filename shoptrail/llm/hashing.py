@@ -27,25 +27,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """A hash of each run of bytes between blanks (0x20 and 0x09 to 0x0D), in order."""
-    parts, start = [np.zeros(0, np.uint64)], 0
+def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each run of bytes between blanks (0x20 and 0x09 to 0x0D) in order, and where the runs start and end.
+
+    A word's hash is a polynomial in its bytes: the difference of two running
+    sums, shifted back to the word's start.
+    """
+    parts, start = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
     while start < len(data):
         blank = _BLANK.search(data, start + _PIECE)
         end = blank.start() if blank else len(data)
-        parts.append(_hashes(np.frombuffer(data, np.uint8, end - start, start)))
+        raw = np.frombuffer(data, np.uint8, end - start, start)
+        inside = np.zeros(len(raw) + 2, np.int8)
+        inside[1:-1] = (raw != 32) & ((raw < 9) | (raw > 13))
+        edges = np.diff(inside)
+        starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        sums, shifts = prefix_sums(raw)
+        parts.append((mix((sums[ends] - sums[starts]) * shifts[starts]), starts + start, ends + start))
         start = end
-    return np.concatenate(parts)
+    hashes, starts, ends = (np.concatenate(c) for c in zip(*parts))
+    return hashes, starts, ends
 
 
-def _hashes(raw: np.ndarray) -> np.ndarray:
-    """A word's hash is a polynomial in its bytes: the difference of two running sums, shifted back to the word's start."""
-    inside = np.zeros(len(raw) + 2, np.int8)
-    inside[1:-1] = (raw != 32) & ((raw < 9) | (raw > 13))
-    edges = np.diff(inside)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    sums, shifts = prefix_sums(raw)
-    return mix((sums[ends] - sums[starts]) * shifts[starts])
+def word_hashes(data: bytes) -> np.ndarray:
+    return word_spans(data)[0]
 
 
 def prefix_sums(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

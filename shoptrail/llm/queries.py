@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import bpe, minhash, mixing, neighbours, suffixes, topk, toxicity
+from shoptrail.llm import bpe, licenses, minhash, mixing, neighbours, pages, shards, suffixes, topk, toxicity
 from shoptrail.llm.common import table
 
 HELD_OUT = "crc32(cast(coalesce(cast(doc_id as string), '') as binary)) % 4 = 2"
@@ -61,3 +61,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of at least 0.98."""
     return neighbours.near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return pages.extract_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in every document, with its span and how much of the notice is there."""
+    return licenses.find_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as fixed-length token sequences in training order, in blocks of fixed stride."""
+    return shards.training_order(table(spark, folder, "documents").select("doc_id", "text"), vocabulary(), end=49407)

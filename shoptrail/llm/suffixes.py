@@ -218,7 +218,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             whole = token.copy()
             for c in range(row):
                 whole = (whole + around[:, c] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-            whole = mix(whole + room[:, 0].astype(np.uint64) * np.uint64(64) + room[:, 1].astype(np.uint64))
+            whole = mix(whole + room[:, 0].astype(np.uint64) * np.uint64(1 << 16) + room[:, 1].astype(np.uint64))
             settled = (lowest_document(whole, owners) < owners) & (room.sum(axis=1) >= length - length // 2)
             spans = np.stack([places - room[:, 0], places + length // 2 + room[:, 1]], axis=1).astype(np.int32)[settled]
             rows = [(-1 - i % buckets, np.int64(i).tobytes(), s, b"", b"") for i, s in by_document(owners[settled], spans)]
