@@ -33,6 +33,7 @@ from shoptrail.llm.hashing import mix, prefix_sums
 
 #: Suffixes that a task holds before it sorts and sends them.
 HELD = 2_000_000
+PACKED = "to int, docs binary, values binary"
 
 
 def multikey_order(*columns: np.ndarray) -> np.ndarray:
@@ -79,6 +80,27 @@ def by_document(docs: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         yield int(docs[start]), *(c[start:end].tobytes() for c in columns)
 
 
+def dealt(owners: np.ndarray, values: np.ndarray, groups: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """The rows packed by group of documents: group, documents and values."""
+    to = owners % groups
+    order = np.argsort(to, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
+        if len(part):
+            yield int(to[part[0]]), owners[part].tobytes(), values[part].tobytes()
+
+
+def gathered(rows: DataFrame, groups: int, column: str, width: int) -> DataFrame:
+    """One row per document from packed rows (to, docs, values): doc_id and ``column``, its 32-bit values, ``width`` for each entry."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(np.frombuffer(d, np.int64), np.frombuffer(v, np.int32).reshape(-1, width)) for b in batches for d, v in zip(*(b.column(c).to_pylist() for c in ("docs", "values")))]
+        if parts:
+            found = by_document(*(np.concatenate(c) for c in zip(*parts)))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.binary()))], names=["doc_id", column])
+
+    return rows.repartition(groups, "to").mapInArrow(merge, f"doc_id long, {column} binary")
+
+
 def lowest_document(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each row, the smallest document among the rows with the same key."""
     order = multikey_order(keys, docs)
@@ -110,7 +132,7 @@ def shared_suffixes(docs: DataFrame, length: int) -> DataFrame:
             lowest = lowest_document(codes, owners)
             settled = lowest != owners
             repeated = np.isin(codes, codes[settled])
-            rows = [(-1 - i % buckets, np.int64(i).tobytes(), b"", p) for i, p in by_document(owners[repeated], places[repeated])]
+            rows = [(-1 - g, d, b"", p) for g, d, p in dealt(owners[repeated], places[repeated], buckets)]
             to = np.searchsorted(splitters, codes.view(np.int64))
             order = np.flatnonzero(~settled)
             order = order[np.argsort(to[order], kind="stable")]
@@ -136,7 +158,7 @@ def shared_suffixes(docs: DataFrame, length: int) -> DataFrame:
         for b in batches:
             for bucket, owners, codes, places in zip(*(c.to_pylist() for c in b.columns)):
                 if bucket < 0:
-                    found.append((int(np.frombuffer(owners, np.int64)[0]), places))
+                    found.append((-1 - bucket, owners, places))
                 else:
                     kept.setdefault(bucket, []).append((np.frombuffer(owners, np.int64), np.frombuffer(codes, np.uint64), np.frombuffer(places, np.int32)))
         for bucket in list(kept):
@@ -145,12 +167,12 @@ def shared_suffixes(docs: DataFrame, length: int) -> DataFrame:
             same = codes[order][1:] == codes[order][:-1]
             shared = order[np.append(same, False) | np.append(False, same)]
             shared = shared[np.isin(codes[shared], codes[shared][lowest_document(codes[shared], owners[shared]) != owners[shared]])]
-            found += by_document(owners[shared], places[shared])
+            found += dealt(owners[shared], places[shared], buckets)
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.binary()))], names=["doc_id", "places"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int32(), pa.binary(), pa.binary()))], names=["to", "docs", "values"])
 
     sent = docs.select("doc_id", "text").mapInArrow(send, "bucket int, docs binary, codes binary, places binary")
-    return sent.repartition(buckets, "bucket").mapInArrow(compare, "doc_id long, places binary")
+    return gathered(sent.repartition(buckets, "bucket").mapInArrow(compare, PACKED), buckets, "places", 1)
 
 
 def contexts(data: bytes, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,20 +216,19 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """doc_id and spans (packed pairs of 32-bit start and end) of every passage that a document with a smaller doc_id has too.
 
     ``docs`` has unique doc_id and text.  Spans of one document may overlap
-    and repeat, and a document can have several rows.
+    and repeat.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = saved(shared_suffixes(docs, length), "suffixes")
-    ids = broadcast_if_small(shared.select("doc_id").distinct())
+    ids = broadcast_if_small(shared.select("doc_id"))
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    listed = shared.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
     row = length + length - length // 2
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces(batches, "text", 32 << 20):
             parts = []
-            for i, text, lists in zip(*(b.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
-                places = np.unique(np.frombuffer(b"".join(lists), np.int32))
+            for i, text, listed in zip(*(b.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
+                places = np.unique(np.frombuffer(listed, np.int32))
                 data = text.encode("utf-8", "surrogatepass")
                 parts.append((np.full(len(places), i, np.int64), places, *contexts(data, places, length)))
             owners, places, around, room = (np.concatenate(c) for c in zip(*parts))
@@ -221,7 +242,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             whole = mix(whole + room[:, 0].astype(np.uint64) * np.uint64(1 << 16) + room[:, 1].astype(np.uint64))
             settled = (lowest_document(whole, owners) < owners) & (room.sum(axis=1) >= length - length // 2)
             spans = np.stack([places - room[:, 0], places + length // 2 + room[:, 1]], axis=1).astype(np.int32)[settled]
-            rows = [(-1 - i % buckets, np.int64(i).tobytes(), s, b"", b"") for i, s in by_document(owners[settled], spans)]
+            rows = [(-1 - g, d, s, b"", b"") for g, d, s in dealt(owners[settled], spans, buckets)]
             to = (token % np.uint64(buckets)).astype(np.int32)
             order = np.flatnonzero(~settled)
             order = order[np.argsort(to[order], kind="stable")]
@@ -236,17 +257,17 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         for b in batches:
             for bucket, owners, places, around, room in zip(*(c.to_pylist() for c in b.columns)):
                 if bucket < 0:
-                    found.append((int(np.frombuffer(owners, np.int64)[0]), places))
+                    found.append((-1 - bucket, owners, places))
                 else:
                     kept.setdefault(bucket, []).append((np.frombuffer(owners, np.int64), np.frombuffer(places, np.int32), np.frombuffer(around, np.uint8).reshape(-1, row), np.frombuffer(room, np.int16).reshape(-1, 2)))
         for bucket in list(kept):
             owners, starts, ends = repeated_around(*(np.concatenate(c) for c in zip(*kept.pop(bucket))), length)
-            found += by_document(owners, np.stack([starts, ends], axis=1).astype(np.int32))
+            found += dealt(owners, np.stack([starts, ends], axis=1).astype(np.int32), buckets)
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.binary()))], names=["doc_id", "spans"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int32(), pa.binary(), pa.binary()))], names=["to", "docs", "values"])
 
-    sent = texts.join(listed, "doc_id").mapInArrow(send, "bucket int, docs binary, places binary, around binary, room binary")
-    return sent.repartition(buckets, "bucket").mapInArrow(compare, "doc_id long, spans binary")
+    sent = texts.join(shared, "doc_id").mapInArrow(send, "bucket int, docs binary, places binary, around binary, room binary")
+    return gathered(sent.repartition(buckets, "bucket").mapInArrow(compare, PACKED), buckets, "spans", 2)
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -270,16 +291,16 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     copies_here = broadcast_if_small(copies)
     spans = saved(repeated_spans(docs.join(copies_here, "doc_id", "left_anti"), length), "spans")
     whole = copies.withColumn("spans", F.lit(np.array([0, np.iinfo(np.int32).max], np.int32).tobytes()))
-    spans = spans.union(whole).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    spans = spans.union(whole)
     ids = broadcast_if_small(spans.select("doc_id"))
     out = T.StructType([*docs.schema.fields, *(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces(batches, "text"):
             rows = []
-            for text, lists in zip(b.column("text").to_pylist(), b.column("spans").to_pylist()):
+            for text, found in zip(b.column("text").to_pylist(), b.column("spans").to_pylist()):
                 data = (text or "").encode("utf-8", "surrogatepass")
-                starts, ends = np.frombuffer(b"".join(lists), np.int32).reshape(-1, 2).T
+                starts, ends = np.frombuffer(found, np.int32).reshape(-1, 2).T
                 order = np.argsort(starts, kind="stable")
                 starts, ends = starts[order], np.maximum.accumulate(np.minimum(ends[order], len(data)))
                 if len(data) < length:
