@@ -17,7 +17,7 @@ MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
 # A whole number of epoch seconds as delivered: optional sign, ASCII digits.
-EPOCH_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+EPOCH_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -98,8 +98,8 @@ def mean_of_hundredths_half_up(hundredths_sum: Column, n: Column) -> Column:
     """
     return F.when(
         n > 0,
-        F.floor(
-            (hundredths_sum * 2 + n).cast("decimal(38,0)") / (n * 2).cast("decimal(38,0)")
+        F.call_function(
+            "div", (hundredths_sum * 2 + n).cast("decimal(38,0)"), (n * 2).cast("decimal(38,0)")
         ).cast("double")
         / F.lit(100.0),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -17,14 +17,13 @@ class CleaningRules:
 
     user_pattern: str = r"^U[0-9]"
     session_pattern: str = r"^S[0-9]"
-    page_pattern: str = r"^PAGE0*(10|[1-9])(\.[0-9]*)?[ \t\n\x0B\f\r]*(PAGE.*)?$"
+    page_pattern: str = r"^PAGE0*(10|[1-9])(\.[0-9]*)?[ \t\n\x0B\f\r]*(PAGE.*)?\z"
     transaction_kinds: tuple[str, ...] = ("A", "B")
     # A purchase counts when it comes more than 0 and less than this many
     # minutes after the view it is measured from.
     max_minutes: float = 1440.0
     # Curated string columns hold at most this many characters.
     max_string_length: int = 50
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
 
 DEFAULT_RULES = CleaningRules()

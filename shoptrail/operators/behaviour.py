@@ -17,6 +17,7 @@ from shoptrail.functions.expressions import (
     exact_mean,
     ntz_to_seconds,
     seconds_between,
+    seconds_to_ntz,
     whole_minutes,
 )
 from shoptrail.operators.journeys import first_views, last_views
@@ -331,7 +332,9 @@ def purchase_latency_histogram(spark, first: DataFrame) -> DataFrame:
 
 def high_rate_users(views: DataFrame, max_per_minute: int = 30) -> DataFrame:
     """Users with more than ``max_per_minute`` views in some minute, across sessions."""
-    per_minute = views.groupBy("user_id", F.date_trunc("minute", "browse_timestamp").alias("minute")).agg(
+    seconds = ntz_to_seconds("browse_timestamp")
+    minute = seconds_to_ntz(seconds - F.pmod(seconds, F.lit(60)))
+    per_minute = views.groupBy("user_id", minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("n")
     )
     peaks = (

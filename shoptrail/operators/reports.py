@@ -15,6 +15,7 @@ from shoptrail.functions.expressions import (
 )
 from shoptrail.operators.journeys import earliest_purchases
 from shoptrail.operators.sequence import DEFAULT_BUCKET_SECONDS, with_sequence_context
+from shoptrail.plans.scratch import checkpoint_dir
 from shoptrail.schemas import JOURNEY_COLUMNS, KEY
 
 
@@ -52,15 +53,17 @@ def avg_time_to_purchase(durations: DataFrame) -> DataFrame:
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based, gap-free position in ``order`` without one task seeing every row.
 
-    Rows are range-partitioned and sorted on ``order``; each partition counts
-    its rows, and the running total of those counts (one row per partition,
+    Rows are range-partitioned and sorted on ``order`` once, and saved with
+    their partition's number, since a second sort could cut the partitions
+    elsewhere.  Each partition then counts its rows, and the running total of those counts (one row per partition,
     so its size is bounded by the partition count) gives every partition its
     offset.  ``order`` must be a total order for the result to be repeatable.
     """
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    checkpoint_dir(df.sparkSession)
     indexed = sorted_df.withColumn("_pos_part", F.spark_partition_id()).withColumn(
         "_pos_id", F.monotonically_increasing_id()
-    )
+    ).checkpoint()
     counts = indexed.groupBy("_pos_part").agg(
         F.count(F.lit(1)).alias("_pos_n"), F.min("_pos_id").alias("_pos_base")
     )

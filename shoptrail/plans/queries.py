@@ -23,6 +23,12 @@ def _logs(spark: SparkSession, folder: str) -> ShopLogs:
     return ShopLogs(spark, folder)
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    target = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
 # Typed scans ---------------------------------------------------------------
 
 
@@ -46,11 +52,13 @@ def clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_page_views(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.quarantine_page_views(_logs(spark, folder).raw_page_views)
+    """Rejected page views with their reason, written to a quarantine folder and read back."""
+    return _stored(cleaning.quarantine_page_views(_logs(spark, folder).raw_page_views), "quarantine-page-views")
 
 
 def quarantine_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.quarantine_purchases(_logs(spark, folder).raw_purchases)
+    """Rejected purchases with their reason, written to a quarantine folder and read back."""
+    return _stored(cleaning.quarantine_purchases(_logs(spark, folder).raw_purchases), "quarantine-purchases")
 
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,21 +347,19 @@ def curate_journey_tables(spark: SparkSession, folder: str, store_root: str | No
 
 
 def upsert_late_page_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Curate the first delivery into a store, merge the late views, and return the merged table."""
+    """Store the first delivery's clean views, merge the late ones into the stored table, and return it."""
     logs = _logs(spark, folder)
-    target = scratch_folder(spark, "curated")
-    curate_journey_tables(spark, folder, target).collect()
-    store = TableStore(spark, target)
-    merged = curation.upsert_clean_views(curation.stored_clean_views(store), logs.raw_late_page_views)
-    return merged
+    store = TableStore(spark, scratch_folder(spark, "browsing"))
+    stored = store.replace("user_browsing", logs.views)
+    return store.replace("user_browsing", curation.upsert_clean_views(stored, logs.raw_late_page_views))
 
 
 def upsert_late_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the first delivery's clean purchases, merge the late ones into the stored table, and return it."""
     logs = _logs(spark, folder)
-    target = scratch_folder(spark, "curated")
-    curate_journey_tables(spark, folder, target).collect()
-    store = TableStore(spark, target)
-    return curation.upsert_clean_purchases(curation.stored_clean_purchases(store), logs.raw_late_purchases)
+    store = TableStore(spark, scratch_folder(spark, "purchases"))
+    stored = store.replace("clean_purchases", logs.purchases)
+    return store.replace("clean_purchases", curation.upsert_clean_purchases(stored, logs.raw_late_purchases))
 
 
 def refresh_curated_tables_after_late_batch(spark: SparkSession, folder: str) -> DataFrame:

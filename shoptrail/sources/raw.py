@@ -23,7 +23,10 @@ CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
+    "multiLine": "true",  # a value may hold line breaks
 }
+# A file whose values may hold line breaks is read by one task, so files stay small.
+LANDED_ROWS_PER_FILE = 2_000_000
 
 
 def read_raw(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
@@ -67,7 +70,8 @@ def land_log(raw: DataFrame, lake_folder: str) -> None:
     """Write one raw log unchanged as CSV files with a header row."""
     (
         raw.write.mode("overwrite")
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
+        .options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("mode", "multiLine")})
+        .option("maxRecordsPerFile", LANDED_ROWS_PER_FILE)
         .csv(lake_folder)
     )
 

@@ -21,6 +21,7 @@ same on a local disk, HDFS or an object store.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +38,21 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text_exclusive(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` holding ``text``; fails if it already exists."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, False)
+    """Create ``path`` holding all of ``text`` at once; fails if it already exists.
+
+    The text goes to a file of another name first, so a stop while writing
+    leaves nothing under ``path``.
+    """
+    fs, unfinished = _fs(spark, f"{path}.{uuid.uuid4().hex}.unfinished")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    files = hadoop.FileContext.getFileContext(fs.makeQualified(unfinished).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(unfinished), fs.makeQualified(hadoop.Path(path)), no_overwrite)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -151,3 +160,11 @@ class TableStore:
         m = Manifest(base.sequence + 1, run_id, tables, rejects)
         write_text_exclusive(self.spark, f"{self.root}/{MANIFEST}/{m.sequence:020d}.json", m.to_json())
         return m
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the table's rows, which it may be computed from, and return them as stored."""
+        base = self.manifest()
+        run_id = f"{base.sequence + 1}-{uuid.uuid4().hex[:8]}"
+        self.write_run(name, run_id, df)
+        self.commit(base, run_id, {name: df.schema}, {}, "overwrite")
+        return self.load_table(name)
