@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 from shoptrail.llm.common import pieces
 
 SHORT = 200
-CACHED_WORDS = 700_000
+#: A worker remembers so many runs of text, and as many again that it met before those.
+CACHED_WORDS = 150_000
 NO_MERGE = 1 << 60
 
 
@@ -80,12 +81,16 @@ class WordIds(dict):
     def __init__(self, bpe: Bpe):
         super().__init__()
         self.bpe = bpe
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, run: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = b"".join(self.bpe.word(w) for w in self.bpe.words.findall(run))
+        ids = self.older.pop(run, None)
+        if ids is None:
+            ids = b"".join(self.bpe.word(w) for w in self.bpe.words.findall(run))
         if len(run) <= SHORT:
+            if len(self) >= CACHED_WORDS:
+                self.older = dict(self)
+                self.clear()
             self[run] = ids
         return ids
 

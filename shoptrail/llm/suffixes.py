@@ -32,7 +32,7 @@ from shoptrail.llm.common import broadcast_if_small, pieces, saved
 from shoptrail.llm.hashing import mix, prefix_sums
 
 #: Suffixes that a task holds before it sorts and sends them.
-HELD = 2_000_000
+HELD = 1_000_000
 PACKED = "to int, docs binary, values binary"
 
 
@@ -225,7 +225,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     row = length + length - length // 2
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in pieces(batches, "text", 32 << 20):
+        for b in pieces(batches, "text", 8 << 20):
             parts = []
             for i, text, listed in zip(*(b.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
                 places = np.unique(np.frombuffer(listed, np.int32))
