@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from shoptrail.llm.common import pieces
+from shoptrail.llm.common import bound_batches, pieces
 
 SHORT = 200
 #: A worker remembers so many runs of text, and as many again that it met before those.
@@ -151,6 +151,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "tok
     A null or empty text has no tokens.  An existing column ``ids`` is replaced.
     ``vocabulary`` is a file that every executor can open.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop(ids)
     schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.BinaryType())])
 
@@ -165,6 +166,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "tok
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``docs`` with a string column ``text`` decoded from ``ids``; null ids decode to an empty text."""
+    bound_batches(docs.sparkSession)
     docs = docs.drop(text)
     schema = T.StructType([*docs.schema.fields, T.StructField(text, T.StringType())])
 

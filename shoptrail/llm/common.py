@@ -32,6 +32,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def bound_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
+    """Let the session send Python workers about ``max_bytes`` at a time.
+
+    Spark's own bound is 64 MB.  An executor holds several copies of a batch
+    for each task, which is too much where texts are long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", max_bytes)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds about ``max_bytes`` in each piece (one row at least)."""
     for batch in batches:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.common import broadcast_if_small, connected_components, pieces, saved
+from shoptrail.llm.common import bound_batches, broadcast_if_small, connected_components, pieces, saved
 from shoptrail.llm.hashing import mix, word_hashes
 
 COORDINATES = 64
@@ -205,6 +205,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     within the loose groups of texts that agree with the same central texts,
     and pair by pair across those groups.
     """
+    bound_batches(docs.sparkSession)
     known = saved(signatures(docs, words), "signatures")
     classes = known.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     classes = saved(classes, "classes")

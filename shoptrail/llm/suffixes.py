@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoptrail.llm.common import broadcast_if_small, pieces, saved
+from shoptrail.llm.common import bound_batches, broadcast_if_small, pieces, saved
 from shoptrail.llm.hashing import mix, prefix_sums
 
 #: Suffixes that a task holds before it sorts and sends them.
@@ -283,6 +283,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Exact copies of a smaller document lose all their text if it has
     ``length`` bytes and are found first, by a digest of the text.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     digest = docs.selectExpr("doc_id", "sha2(coalesce(text, ''), 256) as digest").selectExpr("doc_id", "unhex(substr(digest, 1, 32)) as digest")
     digest = saved(digest, "digests")

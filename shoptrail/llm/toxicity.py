@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoptrail.llm.common import pieces
+from shoptrail.llm.common import bound_batches, pieces
 
 SIZES = (3, 4, 5)
 BITS = 20
@@ -111,6 +111,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_features: int = 2048, max_fit_ro
     row says so.  With no labelled text every score is 0.5; with one label
     only, all scores are that label's smoothed share.
     """
+    bound_batches(docs.sparkSession)
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     small = labels.count() <= 1_000_000
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels) if small else labels, "doc_id")
@@ -157,6 +158,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", column: str
     Whole texts are read; a null text counts as empty and gets a score too.
     An existing ``column`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop(column)
     schema = T.StructType([*docs.schema.fields, T.StructField(column, T.DoubleType())])
 
