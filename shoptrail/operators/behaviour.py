@@ -22,7 +22,14 @@ from shoptrail.functions.expressions import (
 )
 from shoptrail.operators.journeys import first_views, last_views
 from shoptrail.operators.reports import global_position
-from shoptrail.operators.sequence import DEFAULT_BUCKET_SECONDS, with_carry_forward, with_sequence_context
+from shoptrail.operators.sequence import (
+    BUCKET,
+    DEFAULT_BUCKET_SECONDS,
+    spread_over_buckets,
+    with_bucket,
+    with_carry_forward,
+    with_sequence_context,
+)
 from shoptrail.schemas import KEY
 
 
@@ -403,12 +410,10 @@ def common_purchase_paths(
     own pages, then the session joins its hour pieces in order.  No task
     sorts a whole hot session, and the top-k is a distributed take-ordered.
     """
-    before = (
-        views.join(durations.select(*KEY, F.col("transaction_timestamp").alias("_buy")), KEY, "inner")
-        .where(F.col("browse_timestamp") < F.col("_buy"))
-        .withColumn("_b", F.floor(ntz_to_seconds("browse_timestamp") / F.lit(bucket_seconds)))
-    )
-    pieces = before.groupBy(*KEY, "_b").agg(
+    views = with_bucket(views, "browse_timestamp", bucket_seconds)
+    buys = spread_over_buckets(durations.select(*KEY, F.col("transaction_timestamp").alias("_buy")), views, KEY)
+    before = views.join(buys, [*KEY, BUCKET]).where(F.col("browse_timestamp") < F.col("_buy"))
+    pieces = before.groupBy(*KEY, BUCKET).agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("browse_timestamp", "page"))), lambda s: s["page"]),
             ">",
@@ -416,7 +421,7 @@ def common_purchase_paths(
     )
     paths = pieces.groupBy(*KEY).agg(
         F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("_b", "_piece"))), lambda s: s["_piece"]),
+            F.transform(F.array_sort(F.collect_list(F.struct(BUCKET, "_piece"))), lambda s: s["_piece"]),
             ">",
         ).alias("path")
     )

@@ -14,7 +14,13 @@ from shoptrail.functions.expressions import (
     whole_minutes,
 )
 from shoptrail.operators.journeys import earliest_purchases
-from shoptrail.operators.sequence import DEFAULT_BUCKET_SECONDS, with_sequence_context
+from shoptrail.operators.sequence import (
+    BUCKET,
+    DEFAULT_BUCKET_SECONDS,
+    spread_over_buckets,
+    with_bucket,
+    with_sequence_context,
+)
 from shoptrail.plans.scratch import checkpoint_dir
 from shoptrail.schemas import JOURNEY_COLUMNS, KEY
 
@@ -121,19 +127,22 @@ def journey_steps(views: DataFrame, purchases: DataFrame, bucket_seconds: int =
 
     Steps do not depend on which purchase a journey row carries (each
     purchase numbers the same views), so they are computed once per view on
-    the buying sessions and then joined to the purchases.
+    the buying sessions and then joined to the purchases.  Both joins are by
+    session and hour, so that a hot session stays spread.
     """
-    buying_views = views.join(purchases.select(*KEY).distinct(), KEY, "left_semi")
-    stepped = views_with_gaps(buying_views, bucket_seconds)
-    return stepped.join(purchases, KEY, "inner").select(
+    views = with_bucket(views, "browse_timestamp", bucket_seconds)
+    bought = spread_over_buckets(purchases, views, KEY)
+    stepped = views_with_gaps(views.join(bought, [*KEY, BUCKET], "left_semi"), bucket_seconds)
+    return stepped.join(bought, [*KEY, BUCKET]).select(
         *JOURNEY_COLUMNS, "step", "previous_timestamp", "gap_minute_field", "gap_minutes"
     )
 
 
 def session_step_stats(views: DataFrame, purchases: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per buying session: distinct views and the mean gaps between them (null for one view)."""
-    buying_views = views.join(purchases.select(*KEY).distinct(), KEY, "left_semi")
-    stepped = views_with_gaps(buying_views, bucket_seconds)
+    views = with_bucket(views, "browse_timestamp", bucket_seconds)
+    buyers = spread_over_buckets(purchases.select(*KEY).distinct(), views, KEY)
+    stepped = views_with_gaps(views.join(buyers, [*KEY, BUCKET], "left_semi"), bucket_seconds)
     return stepped.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("steps"),
         (F.sum("gap_minute_field") / F.count("gap_minute_field")).alias("avg_gap_minute_field"),

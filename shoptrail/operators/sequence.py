@@ -26,12 +26,28 @@ from pyspark.sql import functions as F
 from shoptrail.functions.expressions import ntz_to_seconds
 
 DEFAULT_BUCKET_SECONDS = 3600
+BUCKET = "_seq_bucket"
 
 
 def _bucket(ts: str, bucket_seconds: int):
     return F.floor(ntz_to_seconds(ts) / F.lit(bucket_seconds)).cast("bigint")
 
 
+def with_bucket(df: DataFrame, ts: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """``df`` with the time bucket of each row in ``BUCKET``, unless it has that column already."""
+    return df if BUCKET in df.columns else df.withColumn(BUCKET, _bucket(ts, bucket_seconds))
+
+
+def spread_over_buckets(per_key: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of ``per_key`` once for every bucket in which its key has ``rows``.
+
+    Joined with ``rows`` on the keys and ``BUCKET``, it gives what ``per_key``
+    gives on the keys alone, but a hot key is spread over its buckets instead
+    of being gathered in one task.
+    """
+    return rows.select(*keys, BUCKET).distinct().join(per_key, list(keys))
+
+
 def with_sequence_context(
     df: DataFrame,
     keys: Sequence[str],
@@ -53,8 +69,8 @@ def with_sequence_context(
     """
     keys = list(keys)
     previous, following = list(previous), list(following)
-    b = "_seq_bucket"
-    x = df.withColumn(b, _bucket(ts, bucket_seconds))
+    b = BUCKET
+    x = with_bucket(df, ts, bucket_seconds)
     w = Window.partitionBy(*keys, b).orderBy(ts)
     local = [F.lag(ts).over(w).alias("_seq_edge_lag"), F.lead(ts).over(w).alias("_seq_edge_lead")]
     local += [F.lag(c).over(w).alias(f"_seq_lag_{c}") for c in previous]

@@ -1,7 +1,11 @@
 """Physical plans: no Python evaluation, no Cartesian products, pruned scans, bucketed windows."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from shoptrail.operators import reports
 from shoptrail.plans import queries
 
 CORE = [
@@ -39,3 +43,47 @@ def test_session_windows_are_bucketed(spark, small):
     for line in p.splitlines():
         if line.strip().startswith("Window ") and "lead(browse_timestamp" in line:
             assert "_seq_bucket" in line
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins as they run on tables too large to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.fixture
+def one_hot_session(spark):
+    """Made-up views of one session, ten in each of 200 hours, and its two purchases."""
+    start = "timestamp_ntz'2022-06-01 00:00:00'"
+    views = spark.range(2000).selectExpr(
+        "'U1' as user_id", "'S1' as session_id", f"{start} + make_dt_interval(0, 0, 6 * cast(id as int)) as browse_timestamp", "'PAGE1' as page",
+    )
+    purchases = spark.range(2).selectExpr(
+        "'U1' as user_id", "'S1' as session_id", f"{start} + make_dt_interval(20 + cast(id as int)) as transaction_timestamp", "'A' as transaction",
+    )
+    return views, purchases
+
+
+def test_steps_of_a_hot_session_stay_spread(spark, shuffled_joins, one_hot_session):
+    steps = reports.journey_steps(*one_hot_session)
+    rows = steps.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), F.max("step").alias("last")).collect()
+    assert len(rows) > 4
+    assert sum(r.n for r in rows) == 4000
+    assert max(r.last for r in rows) == 2000
+
+
+@pytest.mark.parametrize("build", [reports.journey_steps, reports.session_step_stats])
+def test_views_are_never_joined_by_session_alone(spark, shuffled_joins, one_hot_session, build):
+    """Purchases meet only the list of a session's hours by session; the views are joined by session and hour."""
+    lines = plan(build(*one_hot_session)).splitlines()
+    joins = [i for i, line in enumerate(lines) if "SortMergeJoin" in line]
+    by_session = [i for i in joins if "_seq_bucket" not in lines[i]]
+    assert len(joins) > len(by_session)
+    for i in by_session:
+        assert any(re.search(r"HashAggregate\(keys=\[[^]]*_seq_bucket", line) for line in lines[i + 1:i + 5]), lines[i]
