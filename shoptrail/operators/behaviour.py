@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.expressions import (
     exact_mean,
+    first_digits_number,
     ntz_to_seconds,
     seconds_between,
     seconds_to_ntz,
@@ -400,6 +401,47 @@ def ordered_page_funnel(spark, views: DataFrame, steps: Sequence[str] = ("PAGE1"
     return out
 
 
+def page_pair_lift(views: DataFrame, pages: int = 10) -> DataFrame:
+    """Pairs of the main pages seen in one session, and how much more often than by chance.
+
+    Labels count by their page number.  A session becomes one bit per page it
+    viewed, so views are never paired, and sessions with the same bits are
+    counted together before the pairs are read from those counts.  Lift is
+    the pair's sessions times all sessions, divided by the product of each
+    page's sessions.  Pairs that no session viewed are left out.
+    """
+    bit = F.expr("shiftleft(1, cast(number as int) - 1)")
+    seen = (
+        views.select(*KEY, first_digits_number("page").alias("number"))
+        .groupBy(*KEY)
+        .agg(F.bit_or(bit).alias("seen"))
+        .groupBy("seen")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+    def sessions(*numbers: int):
+        mask = sum(1 << (n - 1) for n in numbers)
+        return F.coalesce(F.sum(F.when(F.col("seen").bitwiseAND(F.lit(mask)) == mask, F.col("n"))), F.lit(0))
+
+    numbers = range(1, pages + 1)
+    pairs = F.array(*[
+        F.struct(
+            F.lit(f"PAGE{a}").alias("page_a"), F.lit(f"PAGE{b}").alias("page_b"), sessions(a, b).alias("sessions"),
+            sessions(a).alias("with_a"), sessions(b).alias("with_b"),
+        )
+        for a in numbers for b in numbers if a < b
+    ])
+    return (
+        seen.agg(F.sum("n").alias("everyone"), pairs.alias("pairs"))
+        .select("everyone", F.inline("pairs"))
+        .where(F.col("sessions") > 0)
+        .select(
+            "page_a", "page_b", "sessions",
+            (F.col("sessions").cast("double") * F.col("everyone") / (F.col("with_a").cast("double") * F.col("with_b"))).alias("lift"),
+        )
+    )
+
+
 def common_purchase_paths(
     views: DataFrame, purchases: DataFrame, durations: DataFrame, top: int = 20,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,

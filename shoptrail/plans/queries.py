@@ -129,6 +129,11 @@ def page_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return reports.page_visitors(_logs(spark, folder).views)
 
 
+def page_pair_lift_top_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the ten main pages are viewed together in a session, and how much more often than by chance."""
+    return behaviour.page_pair_lift(_logs(spark, folder).views)
+
+
 def page_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return reports.page_purchases(_logs(spark, folder).last_touch)
 
