@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.expressions import seconds_between
 from shoptrail.operators.cleaning import page_label_number
+from shoptrail.plans.scratch import checkpoint_dir
 from shoptrail.schemas import KEY
 
 PAGE_NUMBERS = range(1, 11)
@@ -65,6 +66,7 @@ def purchase_propensity(views: DataFrame, purchases: DataFrame, folds: int = 3,
     Sessions are split into ``folds`` by a hash of their key; each fold is
     scored by a logistic regression trained on the other folds.
     """
+    checkpoint_dir(views.sparkSession)
     buyers = purchases.select(*KEY).distinct().withColumn("_bought", F.lit(1))
     data = (
         session_features(views)
@@ -73,7 +75,7 @@ def purchase_propensity(views: DataFrame, purchases: DataFrame, folds: int = 3,
         .drop("_bought")
         .withColumn("_fold", F.pmod(F.xxhash64(F.lit(seed), *KEY), F.lit(folds)))
         .na.fill(0.0, subset=FEATURES)
-        .persist()
+        .checkpoint()
     )
     pipeline = Pipeline(
         stages=[

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.expressions import (
-    first_digits_number,
     mean_of_hundredths_half_up,
+    natural_page_order,
     seconds_between,
     whole_minutes,
 )
@@ -102,8 +102,7 @@ def page_scorecard(views: DataFrame, last: DataFrame) -> DataFrame:
         "popularity",
         F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
     )
-    order = [first_digits_number("page_num").asc_nulls_last(), F.col("page_num").asc()]
-    return global_position(card, order)
+    return global_position(card, natural_page_order("page_num"))
 
 
 def views_with_gaps(views: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
