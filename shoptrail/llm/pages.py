@@ -1,4 +1,4 @@
-"""Main text of web pages, by markup and by wrappers learned from pages of the same host.
+"""Main text of web pages, by wrappers learned from pages of the same host and by markup.
 
 Every page of a host is aligned with one reference page of that host by simple
 tree matching.  Nodes whose text is the same on most of the host's pages are
@@ -132,10 +132,16 @@ def match(a: list, b: list) -> tuple[int, list[int]]:
 
 
 def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
-    """The longest text marked as the article or main part; without such marks, the page without its host's template."""
+    """What the page has besides its host's template, in page order.
+
+    Parts marked as article or main decide only where no template is known, or
+    where it covers the whole page, as with copies of one article.
+    """
     root = parse(html or "")
     if template:
         skeleton(root)
+        if text := joined(root, template):
+            return text
     found, todo = [], [root]
     while todo:
         n = todo.pop()
@@ -143,8 +149,8 @@ def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset(
             found.append(n)
         elif not (n.aside and n is not root):
             todo += [c for c in n.children if isinstance(c, Node)]
-    texts = [joined(n) for n in reversed(found)]
-    return max(texts, key=len) if any(texts) else joined(root, template)
+    text = " ".join(filter(None, map(joined, reversed(found))))
+    return text if text or template else joined(root)
 
 
 def templates(pages: DataFrame, share: float) -> DataFrame:

@@ -75,6 +75,14 @@ def test_page_texts(spark):
     assert got == {i: f"Head {i} One two {i} Three {i} four" for i in range(9)} | {20: "", 21: "", 22: "plain <text> here", 23: "Title Body"}
 
 
+def test_template_decides_inside_marked_parts(spark):
+    page = lambda i: f"""<body><div>Welcome</div><article><p>Part one of {i}</p><div class="x1">Read it in our shop</div></article><div class="x2">Call us</div>
+        <article><p>The longer part two of {i}</p></article><p>Postscript {i}</p></body>"""
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(9)] + [(9, "http://b.example/", page(9))]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Part one of {i} The longer part two of {i} Postscript {i}" for i in range(9)} | {9: "Part one of 9 Read it in our shop The longer part two of 9"}
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Invented insults among invented words; half of the texts have no label."""
     rng = random.Random(6)
