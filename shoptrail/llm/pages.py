@@ -1,9 +1,10 @@
 """Main text of web pages, by wrappers learned from pages of the same host and by markup.
 
-Every page of a host is aligned with one reference page of that host by simple
-tree matching.  Nodes whose text is the same on most of the host's pages are
-its template and go; the slots that vary stay, without the elements whose tag
-or name says that they are menus, notices and the like.
+Every page of a host is aligned by simple tree matching with a reference page
+of its layout, or with the most similar one of the host's common layouts.
+Nodes whose text is the same on most of the pages aligned with a reference are
+template and go; the slots that vary stay, without the elements whose tag or
+name says that they are menus, notices and the like.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,11 +41,11 @@ ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising spons
 
 
 class Node:
-    __slots__ = ("tag", "aside", "main", "children", "key")
+    __slots__ = ("tag", "names", "aside", "main", "children", "key")
 
     def __init__(self, tag: str, attributes: str = "", inside: bool = False):
         names = {w.lower() for m in NAMES.finditer(attributes) for w in WORDS.findall(m[1] or m[2] or m[3] or "")} if "=" in attributes else ()
-        self.tag, self.children, self.key = tag, [], None
+        self.tag, self.names, self.children, self.key = tag, names, [], None
         self.main = tag in ("article", "main") or ("main" in names and "role" in attributes) or {"article", "body"} <= set(names)
         self.aside = tag in ASIDE or bool(ASIDE_NAMES & set(names)) or (not inside and (tag == "header" or "header" in names)) or ("hid" in attributes or "none" in attributes) and bool(HIDDEN.search(attributes))
 
@@ -96,15 +97,32 @@ def joined(node: Node, template: frozenset[int] | set[int] = frozenset()) -> str
     return " ".join("".join(out).split())
 
 
-def skeleton(node: Node) -> list:
-    """Tag, digest of the whole text and child elements of each element, as nested lists."""
+def skeleton(node: Node, inside: bool = False) -> list:
+    """Tag, digest of the whole text and child elements of each element, as nested lists.
+
+    Digests are odd for elements that are, hold or lie in a part marked as
+    article or main, else even; 0 means no text.
+    """
+    inside = inside or node.main
     own = " ".join("".join(c if isinstance(c, str) else " " for c in node.children).split())
-    parts = [skeleton(c) for c in node.children if isinstance(c, Node) and c.tag not in VOID]
+    parts = [skeleton(c, inside) for c in node.children if isinstance(c, Node) and c.tag not in VOID]
     texts = [own, *(str(p[1]) for p in parts if p[1])]
-    node.key = digest(node.tag, texts) if any(texts) else 0
+    node.key = digest(node.tag, texts) & -2 | (inside or any(p[1] & 1 for p in parts)) if any(texts) else 0
     return [node.tag, node.key, parts]
 
 
+def layout(root: Node) -> int:
+    """Digest of the page's outermost blocks, by tag and names; repeats in a row count once."""
+    blocks = [root]
+    while len(blocks) == 1:
+        inner = [c for c in blocks[0].children if isinstance(c, Node) and c.tag not in INLINE and c.tag not in VOID and c.tag != "head"]
+        if not inner:
+            break
+        blocks = inner
+    shapes = [" ".join([n.tag, *sorted(n.names)]) for n in blocks]
+    return digest("", [x for x, before in zip(shapes, [None, *shapes]) if x != before])
+
+
 def digest(tag: str, texts: list[str]) -> int:
     return int.from_bytes(blake2b("\0".join([tag, *texts]).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
@@ -153,34 +171,56 @@ def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset(
     return text if text or template else joined(root)
 
 
-def templates(pages: DataFrame, share: float) -> DataFrame:
-    """host and template: digests of the nodes that stand in the same place on at least ``share`` of the host's distinct pages."""
+def templates(pages: DataFrame, share: float, layouts: int = 4) -> DataFrame:
+    """host and template: digests of the nodes that are the same on at least ``share`` of the distinct pages aligned with one reference.
+
+    References are one page with text of each of the host's ``layouts`` most
+    common layouts.  Two distinct pages are enough, but inside a part marked as
+    article or main it takes three besides the reference, as two articles may
+    quote the same passage.
+    """
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces(batches, "html"):
-            yield pa.RecordBatch.from_arrays([b.column("host"), pa.array([json.dumps(skeleton(parse(t))) for t in b.column("html").to_pylist()])], names=["host", "reference"])
+            rows = []
+            for host, html in zip(b.column("host").to_pylist(), b.column("html").to_pylist()):
+                root = parse(html)
+                tree = skeleton(root)
+                if tree[1]:
+                    rows.append((host, layout(root), tree[1], json.dumps(tree, separators=(",", ":"))))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.string()))], names=["host", "layout", "page", "tree"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, reference = None, []
-        for b in pieces(batches, "html"):
+        last, known = None, {}
+        for b in pieces(batches, "tree"):
             rows = []
-            for host, html, text in zip(*(b.column(c).to_pylist() for c in ("host", "html", "reference"))):
-                if text != last:
-                    last, reference = text, json.loads(text)
-                tree = skeleton(parse(html))
-                if tree[1] != reference[1]:  # a copy of the reference says nothing about the template
-                    rows += [(host, key) for key in {*match(reference, tree)[1], 0}]
+            for host, kind, page, text, references in zip(*(b.column(c).to_pylist() for c in ("host", "layout", "page", "tree", "references"))):
+                if references != last:
+                    last, known = references, {r["layout"]: json.loads(r["tree"]) for r in references}
+                others = {k: r for k, r in known.items() if r[1] != page}  # a page says nothing about itself
+                if kind in others:
+                    others = {kind: others[kind]}
+                if others:
+                    tree = json.loads(text)
+                    (_, same), reference = max(((match(r, tree), k) for k, r in others.items()), key=lambda x: (x[0][0], x[1]))
+                    rows += [(host, reference, key) for key in {*same, 0}]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64()))], names=["host", "node"])
-
-    first = pages.groupBy("host").agg(F.min("page_id").alias("page_id"))
-    chosen = saved(pages.join(broadcast_if_small(first), ["host", "page_id"], "left_semi").select("host", "html").mapInArrow(outline, "host string, reference string"), "references")
-    chosen = chosen.groupBy("host").agg(F.min("reference").alias("reference"))
-    aligned = pages.join(broadcast_if_small(chosen, 10_000), "host").select("host", "html", "reference").mapInArrow(align, "host string, node long")
-    counts = aligned.groupBy("host", "node").agg(F.count("*").alias("pages"))
-    return counts.groupBy("host").agg(
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64()))], names=["host", "reference", "node"])
+
+    trees = pages.select("host", "html").mapInArrow(outline, "host string, layout long, page long, tree string")
+    trees = saved(trees.dropDuplicates(["host", "layout", "page"]), "outlines")
+    common = trees.groupBy("host", "layout").agg(F.count("*").alias("pages"), F.min("page").alias("page"))
+    common = common.withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), "layout"))).where(F.col("place") <= layouts)
+    common = saved(common.select("host", "layout", "page"), "layouts")
+    chosen = trees.join(broadcast_if_small(common), ["host", "layout", "page"]).groupBy("host").agg(F.sort_array(F.collect_list(F.struct("layout", "tree"))).alias("references"))
+    chosen = saved(chosen, "references")
+    aligned = trees.join(broadcast_if_small(chosen, 10_000 // layouts), "host").select("host", "layout", "page", "tree", "references").mapInArrow(align, "host string, reference long, node long")
+    counts = aligned.groupBy("host", "reference", "node").agg(F.count("*").alias("pages"))
+    nodes = counts.groupBy("host", "reference").agg(
         F.max(F.when(F.col("node") == 0, F.col("pages"))).alias("others"), F.collect_list(F.struct("node", "pages")).alias("nodes"),
-    ).selectExpr("host", f"transform(filter(nodes, n -> n.node <> 0 and others > 2 and n.pages >= {share} * others), n -> n.node) as template").where("size(template) > 0")
+    ).selectExpr("host", f"filter(nodes, n -> n.node <> 0 and n.pages >= {share} * others and (others > 2 or n.node % 2 = 0)).node as nodes")
+    return nodes.groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("template")).where("size(template) > 0")
 
 
 def extract_text(pages: DataFrame, share: float = 0.6) -> DataFrame:
@@ -189,13 +229,13 @@ def extract_text(pages: DataFrame, share: float = 0.6) -> DataFrame:
     ``pages`` has page_id, url and html; a null html counts as empty.  An
     existing column text is replaced.  Character references are decoded, white
     space inside a block becomes one blank, and blocks are joined by one blank.
-    A host's template takes at least three distinct pages besides the
-    reference; pages without a host are read by their markup alone.
+    A host's template takes at least two distinct pages; other pages, and those
+    without a host, are read by their markup alone.
     """
     pages = pages.drop("text")
     names = pages.columns
     pages = pages.withColumn("host", F.expr(r"lower(regexp_extract(url, '^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 1))"))
-    known = saved(templates(pages.where("host <> '' and html is not null").select("page_id", "host", "html"), share), "templates")
+    known = saved(templates(pages.where("host <> '' and html is not null").select("host", "html"), share), "templates")
     schema = T.StructType([*pages.select(*names).schema.fields, T.StructField("text", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

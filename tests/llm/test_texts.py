@@ -83,6 +83,19 @@ def test_template_decides_inside_marked_parts(spark):
     assert got == {i: f"Part one of {i} The longer part two of {i} Postscript {i}" for i in range(9)} | {9: "Part one of 9 Read it in our shop The longer part two of 9"}
 
 
+def test_templates_of_two_pages_and_of_several_layouts(spark):
+    menu = "<div>Home Shop</div>"
+    post = lambda i: f"<body>{menu}<div><p>Post {i}</p></div><div>Call us</div></body>"
+    item = lambda i: f"<body><section>Basket</section><table><tr><td>Item {i}</td></tr></table><section>Terms</section></body>"
+    rows = [(0, "http://a.example/", ""), (1, "http://a.example/1", "<body><h1>Moved</h1></body>")]
+    rows += [(i, f"http://a.example/{i}", (post if i % 2 else item)(i)) for i in range(2, 12)]
+    rows += [(i, f"http://b.example/{i}", post(i)) for i in (20, 21)]
+    rows += [(i, f"http://c.example/{i}", f"<body>{menu}<article><p>Text {i}</p><p>A quotation</p></article></body>") for i in (30, 31)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {0: "", 1: "Moved"} | {i: f"{'Post' if i % 2 else 'Item'} {i}" for i in range(2, 12)}
+    assert got == want | {20: "Post 20", 21: "Post 21", 30: "Text 30 A quotation", 31: "Text 31 A quotation"}
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Invented insults among invented words; half of the texts have no label."""
     rng = random.Random(6)
