@@ -1,8 +1,9 @@
-"""License notices in texts: winnowed fingerprints find candidates, an alignment confirms them."""
+"""License notices in texts: an index of telling words finds candidates, an alignment confirms them."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -31,26 +32,63 @@ NOTICES = {
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
+#: Words without which a short notice would name another license, or none.
+NAMED = {"MIT": "mit", "Apache-2.0": "apache", "GPL-3.0": "general 3", "GPL-3.0-notice": "general 3", "CC-BY-4.0": "attribution", "CC-BY-NC-4.0": "by nc"}
+#: Words that are frequent in any English text.
+FREQUENT = frozenset(b"a an and any are as at be by for from have if in is it its may no not of on one or other such that the their this to under use was which will with without work you your".split())
 #: A to Z in lower case, and a blank for all ASCII characters that aren't letters or digits.
 PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-GRAM, WINDOW = 3, 3
 
 
-def winnowed(words: np.ndarray) -> list[int]:
-    """Places of the word runs with the lowest hash of each window."""
-    grams = runs(words)
-    return sorted({int(i + np.argmin(grams[i:i + WINDOW])) for i in range(max(1, len(grams) - WINDOW + 1))}) if len(grams) else []
+@dataclass(frozen=True)
+class Template:
+    name: str
+    words: list[int]
+    named: frozenset[int]
+    telling: list[int]  #: places of the rarest words
+    hits: int  #: how many of those any accepted text has
+
 
+def compiled(notices: Mapping[str, str], named: Mapping[str, str], coverage: float) -> list[Template]:
+    """The notices with their telling words.
 
-def runs(words: np.ndarray) -> np.ndarray:
-    if len(words) < GRAM:
-        return words[:0]
-    out = words[:len(words) - GRAM + 1]
-    for i in range(1, GRAM):
-        out = mix(out + words[i:len(words) - GRAM + 1 + i])
+    An accepted text lacks at most ``missing`` of a notice's words, so it has
+    some of any ``missing + 1``, wherever words were changed or added.  Longer
+    notices list more of them, to ask for several at once.
+    """
+    split = {name: text.encode().translate(PLAIN).split() for name, text in notices.items()}
+    counts = Counter(w for words in split.values() for w in set(words))
+    hashes = lambda words: word_spans(b" ".join(words))[0].tolist()
+    out = []
+    for name, words in split.items():
+        missing = len(words) - math.ceil(coverage * len(words))
+        rarest = sorted(range(len(words)), key=lambda i: (words[i] in FREQUENT or words[i].isdigit(), counts[words[i]], -len(words[i]), i))
+        telling = rarest[:missing + 1 + len(words) // 10]
+        out.append(Template(name, hashes(words), frozenset(hashes(named.get(name, "").encode().split())), telling, max(1, len(telling) - missing)))
     return out
 
 
+def candidates(words: np.ndarray, index: tuple[np.ndarray, ...], hits: np.ndarray, slack: int) -> list[tuple[int, int]]:
+    """Template and start of the places with enough telling words within ``slack`` of each other's shift, those with most words in line first."""
+    known, first, number, owner, place = index
+    at = np.searchsorted(known, words)
+    at[at == len(known)] = 0
+    where = np.flatnonzero(known[at] == words)
+    if not len(where):
+        return []
+    at = at[where]
+    repeats = number[at]
+    entry = np.repeat(first[at] - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())
+    span = 1 << 40  # more than any shift
+    keys, lines = np.unique(owner[entry] * span + span // 2 + np.repeat(where, repeats) - place[entry], return_counts=True)
+    sums = np.concatenate([[0], np.cumsum(lines)])
+    near = sums[np.searchsorted(keys, keys + slack, "right")] - sums[np.searchsorted(keys, keys - slack)]
+    enough = near >= hits[keys // span]
+    keys, lines = keys[enough], lines[enough]
+    keys = keys[np.lexsort((keys, -lines))]
+    return list(zip((keys // span).tolist(), (keys % span - span // 2).tolist()))
+
+
 @dataclass(frozen=True)
 class Alignment:
     matched: int
@@ -82,40 +120,36 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None, cov
 
     ``docs`` needs doc_id (long) and text; other columns are ignored, and null
     or empty texts have no rows.  ``notices`` maps names to wordings (by
-    default ``NOTICES``) of at least three words.  Case, punctuation and white
+    default ``NOTICES``).  Case, punctuation and white
     space don't matter, and up to ``slack`` words may be missing or added
     around any point.  Returns doc_id, license, coverage (share of the notice's
     words that are there), matched_words, span_start and span_end (bytes of the
     UTF-8 text).  Where notices overlap, the one with most words is reported.
     """
-    texts = dict(NOTICES if notices is None else notices)
+    templates = [t for t in compiled(NOTICES if notices is None else notices, NAMED if notices is None else {}, coverage) if t.words]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = {name: word_spans(t.encode().translate(PLAIN))[0] for name, t in texts.items()}
-        index: dict[int, list[tuple[str, int]]] = defaultdict(list)
-        for name, words in templates.items():
-            for i in winnowed(words):
-                index[int(runs(words)[i])].append((name, i))
-        known = np.array(sorted(index), np.uint64)
+        entries = np.array([(t.words[i], k, i) for k, t in enumerate(templates) for i in t.telling], np.uint64).reshape(-1, 3)
+        entries = entries[np.argsort(entries[:, 0], kind="stable")]
+        index = (*np.unique(entries[:, 0], return_index=True, return_counts=True), *entries[:, 1:].T.astype(np.int64))
+        hits = np.array([t.hits for t in templates])
         for b in pieces(batches, "text"):
             rows = []
             for doc_id, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()):
                 words, starts, ends = word_spans((text or "").encode("utf-8", "surrogatepass").translate(PLAIN))
-                grams = runs(words)
-                if not len(grams) or not len(known):
+                if not len(words) or not templates:
                     continue
-                hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams)
-                found, tried = [], set()
-                for at in hits.tolist():
-                    for name, i in index[int(grams[at])]:
-                        if (name, (at - i) // (slack + 1)) in tried:
-                            continue
-                        tried.add((name, (at - i) // (slack + 1)))
-                        template = templates[name]
-                        low = max(0, at - i - slack)
-                        a = align(template.tolist(), words[low:at - i + len(template) + slack].tolist(), at - i - low, slack)
-                        if a.matched >= coverage * len(template):
-                            found.append((a.matched, -(low + a.first), low + a.last, name, a.matched / len(template)))
+                found, done = [], set()
+                for k, start in candidates(words, index, hits, slack):
+                    if (k, start) in done:
+                        continue
+                    template, low = templates[k], max(0, start - slack)
+                    part = words[low:max(0, start + len(template.words) + slack)].tolist()
+                    a = align(template.words, part, start - low, slack)
+                    if a.matched >= coverage * len(template.words) and a.matched and template.named <= set(part[a.first:a.last + 1]):
+                        if a.matched == len(template.words):
+                            done.update((k, start + d) for d in range(-slack, slack + 1))
+                        found.append((a.matched, -(low + a.first), low + a.last, template.name, a.matched / len(template.words)))
                 taken: list[tuple[int, int]] = []
                 for matched, first, last, name, share in sorted(found, reverse=True):
                     if all(last < x or -first > y for x, y in taken):

@@ -66,6 +66,14 @@ def test_license_notices(spark):
         assert (r.coverage == 1) == (r.doc_id != 5) and span.split()[0].lower() == NOTICES[r.license].split()[0].lower()
 
 
+def test_short_license_notices_with_changed_words(spark):
+    texts = ["Released under an MIT License", "It is licensed under the MIT License.", "Released under our own MIT style License", "Released under the Foo License", "Released, under the new MIT License"]
+    rows = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.matched_words) for r in rows) == [(0, "MIT", 4), (1, "MIT", 4), (2, "MIT", 4), (4, "MIT", 5)]
+    rows = find_licenses(spark.createDataFrame([(1, "x one b c d y e z")], "doc_id long, text string"), {"own": "a b c d e"}).collect()
+    assert [(r.license, r.coverage, r.span_start, r.span_end) for r in rows] == [("own", 0.8, 6, 15)]
+
+
 def test_page_texts(spark):
     page = lambda i: f"""<html><head><title>T{i}</title><style>p{{}}</style></head><body><div class="x1">Our shop &amp; more</div><nav><a href="/{i}">Menu {i}</a></nav>
         <div id="c7"><h1>Head {i}</h1><p>One&nbsp;<b>t</b>wo {i}<p>Three {i}<br>four<script>var a = "</p>";</script></div><div class="comments">I agree {i}</div><footer>End {i}</footer></body></html>"""
