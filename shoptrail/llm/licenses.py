@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,54 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 #: Words without which a short notice would name another license, or none.
-NAMED = {"MIT": "mit", "Apache-2.0": "apache", "GPL-3.0": "general 3", "GPL-3.0-notice": "general 3", "CC-BY-4.0": "attribution", "CC-BY-NC-4.0": "by nc"}
+NAMED = {"MIT": "mit", "Apache-2.0": "apache 2", "GPL-3.0": "general 3", "GPL-3.0-notice": "general 3", "CC-BY-4.0": "attribution 4", "CC-BY-NC-4.0": "by nc 4"}
+
+
+def add(name: str, wording: str, named: str = "") -> None:
+    """Adds a notice, unless its name or wording is there."""
+    if name not in NOTICES and wording not in NOTICES.values():
+        NOTICES[name] = wording
+        NAMED[name] = named
+
+
+for _id, _kind, _version, _work in (("GPL-2.0", "", "2", "program"), ("GPL-3.0", "", "3", "program"), ("LGPL-2.1", "Lesser ", "2.1", "library"),
+                                    ("LGPL-3.0", "Lesser ", "3", "library"), ("AGPL-3.0", "Affero ", "3", "program")):
+    _license, _named = f"GNU {_kind}General Public License", f"{_kind.lower()}general {_version.replace('.', ' ')}"
+    _opening = f"""This {_work} is free software; you can redistribute it and/or modify it under the terms of the {_license} as
+        published by the Free Software Foundation; either version {_version} of the License, or (at your option) any later version."""
+    add(_id, f"This work is licensed under the {_license}, version {_version}.", _named)
+    add(f"{_id}-notice", _opening, _named)
+    add(f"{_id}-only-notice", f"""This {_work} is free software; you can redistribute it and/or modify it under the terms of the {_license}
+        version {_version} as published by the Free Software Foundation.""", _named)
+    add(f"{_id}-full-notice", f"""{_opening} This {_work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {_license} for more details. You should have received a copy
+        of the {_license} along with this {_work}. If not, see <https://www.gnu.org/licenses/>.""", _named)
+for _parts in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+    _words = "-".join({"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}[x] for x in _parts.split("-"))
+    add(f"CC-{_parts}-4.0-notice", f"This work is licensed under a Creative Commons {_words} 4.0 International License.", f"{_words.lower().replace('-', ' ')} 4")
+    add(f"CC-{_parts}-4.0-short", f"Licensed under CC {_parts} 4.0.", f"{_parts.lower().replace('-', ' ')} 4")
+for _id, _license, _named in (("MPL-2.0", "Mozilla Public License, Version 2.0", "mozilla 2"), ("EPL-2.0", "Eclipse Public License, Version 2.0", "eclipse 2"), ("ISC", "ISC License", "isc"),
+                              ("BSD-2-Clause", "BSD 2-Clause License", "bsd 2"), ("BSD-3-Clause", "BSD 3-Clause License", "bsd 3"), ("Unlicense", "Unlicense", "unlicense")):
+    add(_id, f"Licensed under the {_license}.", _named)
+add("Apache-2.0-full-notice", NOTICES["Apache-2.0-notice"] + """ Unless required by applicable law or agreed to in writing, software distributed under the License is
+    distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+    governing permissions and limitations under the License.""")
+add("MPL-2.0-notice", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this
+    file, You can obtain one at https://mozilla.org/MPL/2.0/.""", "mozilla")
+add("EPL-2.0-notice", """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at
+    https://www.eclipse.org/legal/epl-2.0/""", "eclipse 2")
+add("ISC-text", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above
+    copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO
+    THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+    CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS
+    ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""")
+add("Unlicense-notice", "This is free and unencumbered software released into the public domain.", "unencumbered")
+add("CC0-1.0-notice", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", "waived")
+for _id in ("MIT Apache-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0 MPL-2.0 EPL-2.0 ISC BSD-2-Clause BSD-3-Clause Unlicense CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0").split():
+    add(f"{_id}-identifier", f"SPDX-License-Identifier: {_id}", _id.lower().replace("-", " ").replace(".", " "))
+for _file in sorted((f for f in files("shoptrail.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name):
+    add(_file.name.removesuffix(".txt") + "-text", _file.read_text("utf-8"))
+
 #: Words that are frequent in any English text.
 FREQUENT = frozenset(b"a an and any are as at be by for from have if in is it its may no not of on one or other such that the their this to under use was which will with without work you your".split())
 #: A to Z in lower case, and a blank for all ASCII characters that aren't letters or digits.

@@ -66,6 +66,14 @@ def test_license_notices(spark):
         assert (r.coverage == 1) == (r.doc_id != 5) and span.split()[0].lower() == NOTICES[r.license].split()[0].lower()
 
 
+def test_notices_and_texts_of_common_licenses(spark):
+    whole = [k for k in NOTICES if k.endswith("-text") or k.endswith("notice")]
+    assert {"GPL-2.0-text", "LGPL-2.1-full-notice", "AGPL-3.0-notice", "MPL-2.0-notice", "ISC-text", "EPL-2.0-notice", "Unlicense-text", "BSD-3-Clause-text"} <= set(whole)
+    texts = [f"Some code.\n{t}\nMore code." for t in NOTICES.values()]
+    rows = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in rows) == [(i, k, 1.0) for i, k in enumerate(NOTICES)]
+
+
 def test_short_license_notices_with_changed_words(spark):
     texts = ["Released under an MIT License", "It is licensed under the MIT License.", "Released under our own MIT style License", "Released under the Foo License", "Released, under the new MIT License"]
     rows = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
