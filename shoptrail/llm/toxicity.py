@@ -126,9 +126,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_features: int = 2048, max_fit_ro
     table = np.full(1 << BITS, -1, np.int16)
     table[features] = np.arange(len(features))
 
-    drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_rows)
-    if small:  # labels of texts that aren't there would use up the draw
-        drawn = labels.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_rows)
+    # labels of texts that aren't there would use up the draw
+    drawn = labels.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_rows)
     rows = held_features(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), table)
     x = np.zeros((len(rows), len(features)), np.float32)
     for i, r in enumerate(rows):

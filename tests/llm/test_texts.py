@@ -128,3 +128,12 @@ def test_toxicity_on_held_out_texts(spark):
     assert len(got) == 1202 and all(0 <= s <= 1 for s in got.values())
     assert sum((got[i] >= 0.3) == bool(y) for i, _, y in rows[600:]) >= 580
     assert {r.toxicity for r in toxicity.score(docs, toxicity.fit(docs, labels.limit(0))).collect()} == {0.5}
+
+
+def test_labels_without_a_text_take_no_part_in_the_fit(spark):
+    """Invented texts; more than a million labels belong to none of them."""
+    docs = spark.createDataFrame([(i, f"{'blarghead' if i % 3 == 0 else 'friend'} number {i}") for i in range(60)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 3 = 0 as int) as toxic")
+    more = labels.union(spark.range(1000, 1_101_000).selectExpr("id", "cast(id % 2 as int)"))
+    want, got = (toxicity.fit(docs, x, max_fit_rows=40) for x in (labels, more))
+    assert np.isfinite(got.weights).all() and np.allclose(got.weights, want.weights, atol=0.01)
