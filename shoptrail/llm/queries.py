@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import bpe, licenses, minhash, mixing, neighbours, pages, shards, suffixes, topk, toxicity
+from shoptrail.llm import bpe, collocations, language, licenses, minhash, mixing, neighbours, pages, shards, suffixes, topk, toxicity, whitening
 from shoptrail.llm.common import table
 
 HELD_OUT = "crc32(cast(coalesce(cast(doc_id as string), '') as binary)) % 4 = 2"
@@ -76,3 +76,24 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as fixed-length token sequences in training order, in blocks of fixed stride."""
     return shards.training_order(table(spark, folder, "documents").select("doc_id", "text"), vocabulary(), end=49407)
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened principal components of every vector, a row each."""
+    white = whitening.whiten(table(spark, folder, "embeddings"), k=8)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "one")
+    rows = white.select("vec_id", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "identity_error", each)
+    return rows.select("vec_id", F.expr("at + 1").alias("component"), "n", "deviation", "one.whitened", "one.explained", "identity_error")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words come together most often beyond chance."""
+    found = collocations.collocations(table(spark, folder, "documents"), longest=3, least=10, best=2000, covered=50)
+    return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by profiles that never saw the held-out quarter."""
+    docs = table(spark, folder, "documents")
+    named = language.identify(docs.select("doc_id", "text"), language.learn(docs.where(f"not {HELD_OUT}")))
+    return named.selectExpr("doc_id", f"{HELD_OUT} as held_out", "lang_pred", "lang_score as score")
