@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import approx, behaviour, cleaning, journeys, markov, models, quality, reports
-from shoptrail.plans import curation, dashboard
+from shoptrail.operators import approx, behaviour, cleaning, journeys, markov, models, quality, reports, users
+from shoptrail.plans import changes, curation, dashboard
 from shoptrail.plans.catalog import ShopLogs
-from shoptrail.plans.scratch import scratch_folder
+from shoptrail.plans.scratch import scratch_folder, stored
 from shoptrail.schemas import STORED_CONTRACTS
 from shoptrail.sources import raw
 from shoptrail.sources.store import TableStore
@@ -23,12 +23,6 @@ def _logs(spark: SparkSession, folder: str) -> ShopLogs:
     return ShopLogs(spark, folder)
 
 
-def _stored(rows: DataFrame, purpose: str) -> DataFrame:
-    target = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(target)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target)
-
-
 # Typed scans ---------------------------------------------------------------
 
 
@@ -53,12 +47,12 @@ def clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_page_views(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected page views with their reason, written to a quarantine folder and read back."""
-    return _stored(cleaning.quarantine_page_views(_logs(spark, folder).raw_page_views), "quarantine-page-views")
+    return stored(cleaning.quarantine_page_views(_logs(spark, folder).raw_page_views), "quarantine-page-views")
 
 
 def quarantine_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected purchases with their reason, written to a quarantine folder and read back."""
-    return _stored(cleaning.quarantine_purchases(_logs(spark, folder).raw_purchases), "quarantine-purchases")
+    return stored(cleaning.quarantine_purchases(_logs(spark, folder).raw_purchases), "quarantine-purchases")
 
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,6 +266,33 @@ def common_purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.common_purchase_paths(logs.views, logs.purchases, logs.time_to_purchase)
 
 
+# Users across sessions -----------------------------------------------------
+
+
+def linked_user_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that belong together, because they share session ids directly or through others."""
+    logs = _logs(spark, folder)
+    return users.linked_user_groups(logs.views, logs.purchases)
+
+
+def user_purchase_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """What led to each purchase: all that the user viewed since the previous one."""
+    logs = _logs(spark, folder)
+    return users.user_purchase_cycles(logs.views, logs.purchases)
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users first seen on a day, the share that is active again on each later day."""
+    logs = _logs(spark, folder)
+    return users.user_retention(logs.views, logs.purchases)
+
+
+def session_page_sequences_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's ordered pages by day, the input of path analysis."""
+    logs = _logs(spark, folder)
+    return users.session_page_sequences_by_day(logs.views, logs.purchases)
+
+
 # Estimates -----------------------------------------------------------------
 
 
@@ -377,6 +398,14 @@ def refresh_curated_tables_after_late_batch(spark: SparkSession, folder: str) ->
     )
 
 
+def curated_table_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The late delivery's change feed for copies of the six tables, written to storage and read back."""
+    logs = _logs(spark, folder)
+    return stored(changes.curated_table_changes(
+        logs.raw_page_views, logs.raw_late_page_views, logs.raw_purchases, logs.raw_late_purchases
+    ), "table-changes")
+
+
 def late_delivery_overlap(spark: SparkSession, folder: str) -> DataFrame:
     logs = _logs(spark, folder)
     return cleaning.late_delivery_overlap(
