@@ -17,7 +17,7 @@ table; they go to the table's rejects instead.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from shoptrail.functions.rules import DEFAULT_RULES, CleaningRules
 from shoptrail.operators import cleaning, journeys
 from shoptrail.operators.quality import contract_violations
 from shoptrail.schemas import KEY, WRITE_CONTRACTS, TableContract
-from shoptrail.sources.store import TableStore
+from shoptrail.sources.store import REJECTS, ROWS, TableStore
 
 CONTRACTS = {c.name: c for c in WRITE_CONTRACTS}
 TABLE_ORDER = [c.name for c in WRITE_CONTRACTS]
@@ -91,12 +91,8 @@ def check_new_keys(store: TableStore, tables: dict[str, DataFrame], run_id: str)
     for name, df in tables.items():
         if name not in manifest.tables:
             continue
-        entry = manifest.tables[name]
-        others = [r for r in entry["runs"] if r != run_id]
-        if not others:
-            continue
         key = list(CONTRACTS[name].key)
-        existing = store.spark.read.parquet(*[f"{store.root}/{name}/run={r}" for r in others]).select(*key)
+        existing = store.read(manifest, name, runs=lambda run: run != run_id).select(*key)
         if df.select(*key).join(existing, key, "left_semi").limit(1).count():
             raise KeyConflictError(f"append would repeat keys already stored in {name}; nothing written")
 
@@ -115,31 +111,33 @@ def publish(
     inputs: str = "",
     max_length: int = 50,
     on_table_written: Callable[[str], None] | None = None,
+    parts: Collection[int] = (),
 ) -> DataFrame:
     """Check and write the six tables to a store folder; returns rows written and rejected.
 
-    ``on_table_written`` is called after each table's files are written
-    (before the commit), for progress reporting.
+    ``overwrite`` replaces the stored tables, ``append`` adds to them, and
+    ``merge`` replaces only the given ``parts``, of which ``tables`` holds the
+    rows; the counts are then those of the whole tables.  ``on_table_written``
+    is called after each table's files are written (before the commit), for
+    progress reporting.
     """
-    if mode not in ("overwrite", "append"):
-        raise ValueError("mode must be 'overwrite' or 'append'")
+    if mode not in ("overwrite", "append", "merge"):
+        raise ValueError("mode must be 'overwrite', 'append' or 'merge'")
     store = TableStore(spark, store_root)
     base = store.manifest()
     run_id = run_identity(inputs, mode, base.sequence)
-    keep, reject = split_rejects(tables, max_length)
+    keep, _ = split_rejects(tables, max_length)
     check_contracts(keep, max_length)
     if mode == "append":
         check_new_keys(store, keep, run_id)
-    written, rejected, counts = {}, {}, []
     for name in TABLE_ORDER:
-        store.write_run(name, run_id, keep[name])
-        store.write_run(name, run_id, reject[name], rejects=True)
-        written[name] = keep[name].schema
-        rejected[name] = reject[name].schema
-        counts.append((name, store.count_run(name, run_id), store.count_run(name, run_id, rejects=True)))
+        store.write_run(name, run_id, tables[name], _too_long(CONTRACTS[name], max_length))
         if on_table_written:
             on_table_written(name)
-    store.commit(base, run_id, written, rejected, mode)
+    after = store.advance(base, run_id, {name: tables[name].schema for name in TABLE_ORDER}, mode, parts)
+    counted = lambda run: mode != "append" or run == run_id
+    counts = [(name, *(store.read(after, name, kind, runs=counted).count() for kind in (ROWS, REJECTS))) for name in TABLE_ORDER]
+    store.commit(after)
     return spark.createDataFrame(counts, "table_name string, rows_written bigint, rows_rejected bigint")
 
 
@@ -166,30 +164,22 @@ def curate_journey_tables(
         purchases.unpersist()
 
 
-def _full(store: TableStore, name: str) -> DataFrame:
-    """A stored table with its rejected rows added back (its complete content)."""
-    df = store.load_table(name)
-    rejects = store.load_rejects(name)
-    if rejects is not None:
-        df = df.unionByName(rejects.drop("table_name"))
-    return df
-
+def _full(store: TableStore, name: str, parts: Collection[int] | None = None) -> DataFrame:
+    """A stored table, or some of its parts, with its rejected rows added back."""
+    return store.load_table(name, parts).unionByName(store.load_rejects(name, parts).drop("table_name"))
 
-def stored_clean_views(store: TableStore) -> DataFrame:
-    return _full(store, "user_browsing")
 
-
-def stored_clean_purchases(store: TableStore) -> DataFrame:
+def stored_clean_purchases(store: TableStore, parts: Collection[int] | None = None) -> DataFrame:
     """Every clean purchase, recovered from the stored tables.
 
     Purchases of browsed sessions all appear in the journey table; the rest
     (sessions with no browsing) are unattributed, so they are in
     ``user_transactions``.
     """
-    from_journeys = _full(store, "user_total_journey").select(
+    from_journeys = _full(store, "user_total_journey", parts).select(
         *KEY, "transaction_timestamp", "transaction"
     )
-    return from_journeys.unionByName(_full(store, "user_transactions")).distinct()
+    return from_journeys.unionByName(_full(store, "user_transactions", parts)).distinct()
 
 
 def upsert_clean_views(stored: DataFrame, late_raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -214,34 +204,20 @@ def refresh_after_late_batch(
 ) -> DataFrame:
     """Bring all six stored tables up to date with late deliveries.
 
-    Only sessions the late rows touch are rebuilt; every other session's rows
-    are carried over unchanged.  The result equals one overwrite run over both
-    deliveries together, and a second refresh with the same rows changes
-    nothing.
+    Every stored row depends on one session only, and a user's sessions are all
+    in one part.  So only the parts that hold users of the late rows are read,
+    rebuilt and written; the others keep their files.  The result equals one
+    overwrite run over both deliveries together, and a second refresh with the
+    same rows changes nothing.
     """
     store = TableStore(spark, store_root)
-    views = upsert_clean_views(stored_clean_views(store), late_raw_views, rules).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    purchases = upsert_clean_purchases(stored_clean_purchases(store), late_raw_purchases, rules).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    touched = (
-        cleaning.valid_page_views(late_raw_views, rules).select(*KEY)
-        .unionByName(cleaning.valid_purchases(late_raw_purchases, rules).select(*KEY))
-        .distinct()
-    )
-    rebuilt = build_curated_tables(
-        views.join(touched, KEY, "left_semi"), purchases.join(touched, KEY, "left_semi"), rules
-    )
-    tables = {"user_browsing": views}
-    for name in TABLE_ORDER[1:]:
-        kept = _full(store, name).join(touched, KEY, "left_anti")
-        tables[name] = kept.unionByName(rebuilt[name].select(*kept.columns))
-    # The merged tables read the store's current run folders; the refresh
-    # writes new run folders beside them, so nothing read is overwritten.
+    users = cleaning.valid_page_views(late_raw_views, rules).select("user_id").union(cleaning.valid_purchases(late_raw_purchases, rules).select("user_id"))
+    parts = [r.part for r in users.select(store.part_of("user_id").alias("part")).distinct().collect()]
+    views = upsert_clean_views(_full(store, "user_browsing", parts), late_raw_views, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    purchases = upsert_clean_purchases(stored_clean_purchases(store, parts), late_raw_purchases, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return publish(spark, tables, store_root, "overwrite", f"refresh|{inputs}", rules.max_string_length).persist()
+        tables = build_curated_tables(views, purchases, rules)
+        return publish(spark, tables, store_root, "merge", f"refresh|{inputs}", rules.max_string_length, parts=parts).persist()
     finally:
         views.unpersist()
         purchases.unpersist()

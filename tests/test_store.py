@@ -84,6 +84,35 @@ def test_refresh_after_late_batch_equals_combined_run(spark, logs):
         assert same_rows(a.load_table(name), b.load_table(name)), name
 
 
+def test_refresh_leaves_untouched_parts_alone(spark, logs):
+    root = scratch_folder(spark, "store")
+    curation.curate_journey_tables(spark, logs.raw_page_views, logs.raw_purchases, root)
+    store = TableStore(spark, root)
+    before = store.manifest()
+    late = logs.raw_page_views.where("user = 'U1'").limit(1).withColumn("timestamp", F.lit("1655000000"))
+    curation.refresh_after_late_batch(spark, root, late, logs.raw_purchases.limit(0), "one user")
+    after = store.manifest()
+    part = str(spark.range(1).select(store.part_of(F.lit("U1"))).first()[0])
+    for name in curation.TABLE_ORDER:
+        runs = before.tables[name]["rows"], after.tables[name]["rows"]
+        assert {p for p in runs[0] if runs[0][p] != runs[1].get(p)} <= {part}
+    assert after.tables["user_browsing"]["rows"][part] == [after.run_id]
+    assert all(f"part={part}" in f for f in store.unlisted())
+    assert any("user_browsing" in f for f in store.unlisted())
+
+
+def test_merging_a_batch_again_changes_nothing(spark):
+    store = TableStore(spark, scratch_folder(spark, "store"), parts=4)
+    rows = lambda *r: spark.createDataFrame(r, "user_id string, n int")
+    lowest = lambda df: df.groupBy("user_id").agg(F.min("n").alias("n"))
+    store.merge("t", rows(("U1", 5), ("U2", 5)), lowest, 0)
+    store.merge("t", rows(("U1", 3), ("U3", 9)), lowest, 1)
+    first = store.manifest()
+    store.merge("t", rows(("U1", 1)), lowest, 1)
+    assert store.manifest() == first
+    assert sorted(map(tuple, store.load_table("t").collect())) == [("U1", 3), ("U2", 5), ("U3", 9)]
+
+
 def test_jdbc_publish_with_embedded_database(spark, logs):
     url = "jdbc:derby:memory:shoptrail_test;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
