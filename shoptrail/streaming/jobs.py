@@ -1,21 +1,19 @@
 """Continuous cleaning of the logs with Structured Streaming.
 
-The logs are read as streams of appended files.  Validation is stateless;
-deduplication is a streaming aggregation on the event key that keeps the
-smallest payload.  It runs in ``update`` mode with no watermark, because no
-row may be dropped for arriving late: the state holds one small row per key
-(use the RocksDB state store provider on a cluster).  Each micro-batch's
-updated keys go to an idempotent batch-folder sink, so the current clean
-table is "latest row per key" over the sink, and a restart from the
-checkpoint neither loses nor doubles anything.
-
-Session-level facts (first view, last view, earliest purchase) are kept by
-one more streaming aggregation per session over both logs, so time to
-purchase stays current as either log arrives, in any order.
+The logs are read as streams of appended files.  Validation is stateless.  Each
+micro-batch's valid rows are then merged by key into a stored table that keeps
+the smallest payload of each event.  No row is dropped for arriving late,
+however late, and the streams hold no state: what is known so far is in the
+table, of which a batch reads and rewrites only the parts with its own users.
+
+Session-level facts (first view, last view, earliest purchase) are merged over
+both logs in the same way, so time to purchase stays current as either log
+arrives, in any order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from shoptrail.functions.rules import DEFAULT_RULES, CleaningRules
 from shoptrail.operators import cleaning
 from shoptrail.schemas import KEY
-from shoptrail.streaming.sinks import BatchFolderSink, read_appended, read_latest_by_key
-
+from shoptrail.streaming.sinks import BatchFolderSink, MergeSink, read_appended, read_merged
 
 
 def _struct(*fields: tuple[str, object]) -> StructType:
@@ -70,13 +67,12 @@ class StreamPaths:
     checkpoint: str
 
 
-def _start(df: DataFrame, paths: StreamPaths, mode: str, name: str, trigger: dict) -> StreamingQuery:
+def _start(rows: DataFrame, sink: Callable[[DataFrame, int], None], paths: StreamPaths, name: str, trigger: dict | None) -> StreamingQuery:
     return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(BatchFolderSink(paths.sink))
+        rows.writeStream.foreachBatch(sink)
         .option("checkpointLocation", paths.checkpoint)
         .queryName(name)
-        .trigger(**trigger)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
@@ -86,8 +82,7 @@ def start_clean_page_views(
     trigger: dict | None = None, name: str = "clean_page_views",
 ) -> StreamingQuery:
     """Keep the clean browsing table current: per key, the smallest page seen so far."""
-    updates = cleaning.clean_page_views(raw, rules)
-    return _start(updates, paths, "update", name, trigger or {"availableNow": True})
+    return _start(cleaning.valid_page_views(raw, rules), MergeSink(paths.sink, cleaning.dedupe_views), paths, name, trigger)
 
 
 def start_clean_purchases(
@@ -95,8 +90,7 @@ def start_clean_purchases(
     trigger: dict | None = None, name: str = "clean_purchases",
 ) -> StreamingQuery:
     """Keep the clean purchase set current: per key, A over B whichever came first."""
-    updates = cleaning.clean_purchases(raw, rules)
-    return _start(updates, paths, "update", name, trigger or {"availableNow": True})
+    return _start(cleaning.valid_purchases(raw, rules), MergeSink(paths.sink, cleaning.dedupe_purchases), paths, name, trigger)
 
 
 def start_quarantine_page_views(
@@ -104,8 +98,13 @@ def start_quarantine_page_views(
     trigger: dict | None = None, name: str = "quarantine_page_views",
 ) -> StreamingQuery:
     """Append every failing raw view, unchanged, with its reason (stateless)."""
-    bad = cleaning.quarantine_page_views(raw, rules)
-    return _start(bad, paths, "append", name, trigger or {"availableNow": True})
+    return _start(cleaning.quarantine_page_views(raw, rules), BatchFolderSink(paths.sink), paths, name, trigger)
+
+
+def merge_session_facts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY).agg(
+        F.min("first_view").alias("first_view"), F.max("last_view").alias("last_view"), F.min("first_purchase").alias("first_purchase")
+    )
 
 
 def start_session_state(
@@ -115,30 +114,23 @@ def start_session_state(
     """Per session: first view, last view and earliest purchase, over both logs.
 
     The smallest (time, page) over all valid rows is exactly the first row of
-    the deduplicated table, so no per-event state is needed.
+    the deduplicated table, so single events needn't be kept.
     """
-    views = cleaning.valid_page_views(raw_views, rules).select(
-        *KEY,
-        F.struct("browse_timestamp", "page").alias("v"),
-        F.lit(None).cast("struct<transaction_timestamp:timestamp_ntz,transaction:string>").alias("p"),
-    )
-    purchases = cleaning.valid_purchases(raw_purchases, rules).select(
-        *KEY,
-        F.lit(None).cast("struct<browse_timestamp:timestamp_ntz,page:string>").alias("v"),
-        F.struct("transaction_timestamp", "transaction").alias("p"),
-    )
-    state = views.unionByName(purchases).groupBy(*KEY).agg(
-        F.min("v").alias("first_view"), F.max("v").alias("last_view"), F.min("p").alias("first_purchase")
-    )
-    return _start(state, paths, "update", name, trigger or {"availableNow": True})
+    view, purchase = F.struct("browse_timestamp", "page"), F.struct("transaction_timestamp", "transaction")
+    facts = cleaning.valid_page_views(raw_views, rules).select(
+        *KEY, view.alias("first_view"), view.alias("last_view"), F.lit(None).cast(_PURCHASE).alias("first_purchase")
+    ).unionByName(cleaning.valid_purchases(raw_purchases, rules).select(
+        *KEY, F.lit(None).cast(_VIEW).alias("first_view"), F.lit(None).cast(_VIEW).alias("last_view"), purchase.alias("first_purchase")
+    ))
+    return _start(facts, MergeSink(paths.sink, merge_session_facts), paths, name, trigger)
 
 
 def read_clean_page_views(spark: SparkSession, sink: str) -> DataFrame:
-    return read_latest_by_key(spark, sink, CLEAN_VIEW_SCHEMA, ["user_id", "session_id", "browse_timestamp"])
+    return read_merged(spark, sink, CLEAN_VIEW_SCHEMA)
 
 
 def read_clean_purchases(spark: SparkSession, sink: str) -> DataFrame:
-    return read_latest_by_key(spark, sink, CLEAN_PURCHASE_SCHEMA, ["user_id", "session_id", "transaction_timestamp"])
+    return read_merged(spark, sink, CLEAN_PURCHASE_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
@@ -146,4 +138,4 @@ def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_session_state(spark: SparkSession, sink: str) -> DataFrame:
-    return read_latest_by_key(spark, sink, SESSION_STATE_SCHEMA, KEY)
+    return read_merged(spark, sink, SESSION_STATE_SCHEMA)

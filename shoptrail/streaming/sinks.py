@@ -1,26 +1,27 @@
 """Idempotent micro-batch sinks and their readers.
 
-Each micro-batch is written to its own folder, ``batch=<id>``, with
-overwrite: when a batch is replayed after a restart (Structured Streaming
-replays the last uncommitted batch with the same id and the same rows), it
-replaces its own output instead of adding to it.  Together with the
-query's checkpoint this gives exactly-once results.
-
-Two ways to read a sink back:
-
-* :func:`read_appended` - every row of every batch (an append-only log);
-* :func:`read_latest_by_key` - per key, the row of the latest batch (an
-  upsert table fed by an ``update``-mode aggregation).
+Structured Streaming replays the last uncommitted batch after a restart, with
+the same id and the same rows.  Both sinks make that harmless, which together
+with the query's checkpoint gives exactly-once results:
+
+* :class:`BatchFolderSink` writes each batch to its own folder, ``batch=<id>``,
+  so a replay replaces its own output (an append-only log);
+* :class:`MergeSink` merges each batch by key into a stored table.  The commit
+  that shows the merged rows also records the batch id, so a replay is skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shoptrail.plans.scratch import stored
+from shoptrail.sources.store import TableStore
+
+TABLE = "merged"
+
 
 class BatchFolderSink:
     """``foreachBatch`` target writing each batch to ``<path>/batch=<id>``."""
@@ -32,30 +33,35 @@ class BatchFolderSink:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField("batch", LongType())])
+class MergeSink:
+    """``foreachBatch`` target merging each batch into the stored table under ``path``.
+
+    ``combine`` reduces rows to one for each key and must give the same result
+    in any order and grouping, such as a minimum.  Only the parts of the table
+    that hold the batch's users are rewritten, and no state is kept between batches.
+    """
+
+    def __init__(self, path: str, combine: Callable[[DataFrame], DataFrame]):
+        self.path = path
+        self.combine = combine
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = stored(self.combine(batch), "batch")
+        TableStore(batch.sparkSession, self.path).merge(TABLE, rows, self.combine, batch_id)
+
+
+def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table kept by a :class:`MergeSink` (empty when nothing was merged)."""
+    store = TableStore(spark, path)
+    return store.load_table(TABLE) if TABLE in store.tables() else spark.createDataFrame([], schema)
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows written to a :class:`BatchFolderSink` (empty when nothing was written)."""
     try:
-        df = spark.read.schema(_with_batch(schema)).parquet(path)
+        df = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(path)
     except Exception as exc:  # a sink that never received a batch has no folder yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
     return df.select(*schema.fieldNames())
-
-
-def read_latest_by_key(spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> DataFrame:
-    """Per key, the values written by the most recent batch."""
-    key = list(key)
-    values = [c for c in schema.fieldNames() if c not in key]
-    try:
-        df = spark.read.schema(_with_batch(schema)).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -1,12 +1,17 @@
 """Streaming cleaning over many small files, stopped and restarted, ends where the batch job does."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.operators import cleaning
 from shoptrail.plans.catalog import ShopLogs
 from shoptrail.plans.scratch import scratch_folder
 from shoptrail.schemas import RAW_PAGE_VIEWS
 from shoptrail.streaming import jobs
+from shoptrail.streaming import queries as streaming
+from shoptrail.streaming.sinks import MergeSink
 from tests.helpers import same_rows
 
 
@@ -27,7 +32,6 @@ def test_clean_stream_with_restart(spark, split_views):
     first = jobs.start_clean_page_views(jobs.raw_stream(spark, folder, RAW_PAGE_VIEWS, 1), paths,
                                         trigger={"processingTime": "0 seconds"}, name="t_clean_1")
     # Stop after some batches have run, then resume from the checkpoint.
-    import time
     deadline = time.time() + 60
     while time.time() < deadline and (first.lastProgress is None or first.lastProgress["batchId"] < 2):
         time.sleep(0.5)
@@ -35,7 +39,6 @@ def test_clean_stream_with_restart(spark, split_views):
     second = jobs.start_clean_page_views(jobs.raw_stream(spark, folder, RAW_PAGE_VIEWS, 1), paths, name="t_clean_2")
     second.awaitTermination()
     got = jobs.read_clean_page_views(spark, paths.sink)
-    from shoptrail.operators import cleaning
     want = cleaning.clean_page_views(logs.raw_page_views.unionByName(logs.raw_late_page_views))
     assert same_rows(got, want)
 
@@ -45,12 +48,29 @@ def test_quarantine_stream_keeps_repeats(spark, split_views):
     root = scratch_folder(spark, "stream")
     paths = jobs.StreamPaths(f"{root}/sink", f"{root}/checkpoint")
     jobs.start_quarantine_page_views(jobs.raw_stream(spark, folder, RAW_PAGE_VIEWS, 2), paths).awaitTermination()
-    from shoptrail.operators import cleaning
     want = cleaning.quarantine_page_views(logs.raw_page_views.unionByName(logs.raw_late_page_views))
     assert same_rows(jobs.read_quarantine(spark, paths.sink), want)
 
 
 def test_session_state_stream_matches_time_to_purchase(spark, small):
-    from shoptrail.streaming import queries as streaming
     logs = ShopLogs(spark, small)
     assert same_rows(streaming.stream_time_to_purchase(spark, small), logs.time_to_purchase)
+
+
+def test_streams_keep_no_state(spark, split_views):
+    """What the streams know is in their tables, so no state grows with the events."""
+    folder, logs = split_views
+    root = scratch_folder(spark, "stream")
+    query = jobs.start_clean_page_views(jobs.raw_stream(spark, folder, RAW_PAGE_VIEWS), jobs.StreamPaths(f"{root}/sink", f"{root}/checkpoint"))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+
+
+def test_a_replayed_batch_is_skipped(spark):
+    path = scratch_folder(spark, "sink")
+    rows = lambda page: spark.createDataFrame([("U1", "S1", page)], "user_id string, session_id string, page string").selectExpr("user_id", "session_id", "timestamp_ntz'2022-06-01' as browse_timestamp", "page")
+    sink = MergeSink(path, cleaning.dedupe_views)
+    sink(rows("PAGE5"), 0)
+    sink(rows("PAGE4"), 1)
+    sink(rows("PAGE1"), 1)
+    assert [r.page for r in jobs.read_clean_page_views(spark, path).collect()] == ["PAGE4"]
