@@ -49,7 +49,7 @@ def build_curated_tables(
     }
 
 
-def _too_long(contract: TableContract, max_length: int):
+def too_long(contract: TableContract, max_length: int):
     cond = F.lit(False)
     for c in contract.string_columns:
         cond = cond | (F.coalesce(F.length(c), F.lit(0)) > max_length)
@@ -62,7 +62,7 @@ def split_rejects(
     """Split each table into storable rows and rows with an over-long string."""
     keep, reject = {}, {}
     for name, df in tables.items():
-        cond = _too_long(CONTRACTS[name], max_length)
+        cond = too_long(CONTRACTS[name], max_length)
         keep[name] = df.where(~cond)
         reject[name] = df.where(cond).withColumn("table_name", F.lit(name))
     return keep, reject
@@ -131,7 +131,7 @@ def publish(
     if mode == "append":
         check_new_keys(store, keep, run_id)
     for name in TABLE_ORDER:
-        store.write_run(name, run_id, tables[name], _too_long(CONTRACTS[name], max_length))
+        store.write_run(name, run_id, tables[name], too_long(CONTRACTS[name], max_length))
         if on_table_written:
             on_table_written(name)
     after = store.advance(base, run_id, {name: tables[name].schema for name in TABLE_ORDER}, mode, parts)
