@@ -378,27 +378,23 @@ def shared_session_ids(views: DataFrame, purchases: DataFrame) -> DataFrame:
 def ordered_page_funnel(spark, views: DataFrame, steps: Sequence[str] = ("PAGE1", "PAGE5", "PAGE9")) -> DataFrame:
     """Sessions reaching each step of an ordered page sequence (greedy earliest match).
 
-    Step i keeps, per session, the earliest time at which the first i labels
-    have been seen in order.  Each step joins one row per session with that
-    label's views, so there is no pairing of views.
+    Each hour of a session becomes a short list: for every number of steps done
+    when the hour begins, how many are done when it ends.  Following these lists
+    from hour to hour gives the steps of the session, so no task sees more than
+    an hour of a hot session's views.
     """
-    steps = list(steps)
-    reached = None
-    rows = []
-    for i, label in enumerate(steps, start=1):
-        hits = views.where(F.col("page") == label).select(*KEY, "browse_timestamp")
-        if reached is not None:
-            hits = hits.join(reached, KEY, "inner").where(F.col("browse_timestamp") > F.col("_t"))
-        reached = hits.groupBy(*KEY).agg(F.min("browse_timestamp").alias("_t"))
-        rows.append(
-            reached.agg(F.count(F.lit(1)).alias("sessions")).select(
-                F.lit(i).alias("step"), F.lit(label).alias("page"), "sessions"
-            )
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    labels = F.array(*map(F.lit, steps))
+    advance = lambda done, page: F.transform(done, lambda n: n + F.coalesce(F.get(labels, n) == page, F.lit(False)).cast("int"))
+    hour = F.date_trunc("hour", F.col("browse_timestamp"))
+    hours = views.where(F.col("page").isin(list(steps))).groupBy(*KEY, hour.alias("hour")).agg(
+        F.aggregate(F.sort_array(F.collect_list(F.struct("browse_timestamp", "page"))), F.sequence(F.lit(0), F.lit(len(steps))), lambda done, v: advance(done, v["page"])).alias("after")
+    )
+    reached = hours.groupBy(*KEY).agg(
+        F.aggregate(F.sort_array(F.collect_list(F.struct("hour", "after"))), F.lit(0), lambda n, h: F.get(h["after"], n)).alias("done")
+    )
+    counts = reached.agg(*[F.count_if(F.col("done") >= i).alias(f"s{i}") for i in range(1, len(steps) + 1)])
+    rows = [F.struct(F.lit(i).alias("step"), F.lit(label).alias("page"), F.col(f"s{i}").alias("sessions")) for i, label in enumerate(steps, start=1)]
+    return counts.select(F.explode(F.array(*rows)).alias("row")).select("row.*")
 
 
 def page_pair_lift(views: DataFrame, pages: int = 10) -> DataFrame:

@@ -2,30 +2,31 @@
 
 The chain's transition counts are aggregated by Spark over the whole log
 (consecutive views come from the bucketed sequence helper, so a hot session
-is split over many tasks).  The result has one row per (from, to) state pair,
-bounded by the number of page labels squared, not by the log.
-
-Solving the chain is small linear algebra over those states.  When the
-state count is within ``max_local_states`` (checked with a count before
-anything is collected) the aggregated edges are brought to the driver and
-solved exactly with numpy.  Beyond that, the same fixed points are reached
-by distributed iteration: each step is a join of the edge table with the
-current vector and a grouped sum, with lineage cut by checkpoints.
+is split over many tasks).
+
+All three results need the chain's expected visits, the inverse of I - Q for
+its moves Q.  Labels with odd suffixes grow in number with the log, but each is
+rare and they seldom follow one another.  So the chain is solved in two blocks,
+by the same steps at every size.  Walks among the rare labels die out fast and
+are added up as sparse tables in Spark; that leaves an exact chain over the
+``core`` most common labels, which is solved on the driver.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.behaviour import consecutive_views
 from shoptrail.operators.journeys import first_views, last_views
-from shoptrail.plans.scratch import checkpoint_dir
+from shoptrail.plans.scratch import stored
 from shoptrail.schemas import KEY
 
 START, PURCHASE, EXIT = "start", "purchase", "exit"
-DEFAULT_MAX_LOCAL_STATES = 4000
+CORE = 400
 DAMPING = 0.85
 
 
@@ -45,172 +46,133 @@ def chain_edges(views: DataFrame, purchases: DataFrame) -> DataFrame:
     return starts.unionByName(moves).unionByName(ends).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _local_edges(edges: DataFrame) -> tuple[list[str], np.ndarray]:
-    rows = edges.collect()
-    states = sorted({r["src"] for r in rows} | {r["dst"] for r in rows} - {PURCHASE, EXIT})
-    return states, np.array([(r["src"], r["dst"], r["n"]) for r in rows], dtype=object)
-
-
-def _transient_system(edges: DataFrame):
-    """Dense (Q, r) over transient states: Q = moves among them, r = moves into purchase."""
-    states, rows = _local_edges(edges)
-    index = {s: i for i, s in enumerate(states)}
-    n = len(states)
-    counts = np.zeros((n, n))
-    to_purchase = np.zeros(n)
-    out = np.zeros(n)
-    for src, dst, c in rows:
-        i = index[src]
-        out[i] += c
-        if dst == PURCHASE:
-            to_purchase[i] += c
-        elif dst != EXIT:
-            counts[i, index[dst]] += c
-    safe = np.where(out > 0, out, 1.0)
-    return states, counts / safe[:, None], to_purchase / safe
-
-
-def _state_count(edges: DataFrame) -> int:
-    return edges.select(F.col("src").alias("s")).union(edges.select(F.col("dst").alias("s"))).distinct().count()
-
-
-def _purchase_probability_distributed(spark: SparkSession, edges: DataFrame, tol: float, max_iter: int) -> DataFrame:
-    """Fixed point of p = P p by Jacobi iteration, fully in Spark."""
-    checkpoint_dir(spark)
-    totals = edges.groupBy("src").agg(F.sum("n").alias("_out"))
-    probs = edges.join(totals, "src").select("src", "dst", (F.col("n") / F.col("_out")).alias("w")).checkpoint()
-    states = probs.select(F.col("src").alias("state")).distinct()
-    p = states.select("state", F.lit(0.0).alias("p")).checkpoint()
-    for i in range(max_iter):
-        known = p.unionByName(
-            spark.createDataFrame([(PURCHASE, 1.0), (EXIT, 0.0)], "state string, p double")
-        )
-        nxt = (
-            probs.join(known.withColumnRenamed("state", "dst"), "dst", "left")
-            .groupBy(F.col("src").alias("state"))
-            .agg(F.sum(F.col("w") * F.coalesce("p", F.lit(0.0))).alias("p"))
-        )
-        nxt = nxt.checkpoint() if i % 5 == 4 else nxt.cache()
-        delta = nxt.join(p.withColumnRenamed("p", "_old"), "state").agg(
-            F.max(F.abs(F.col("p") - F.col("_old")))
-        ).first()[0]
-        p = nxt
-        if delta is not None and delta < tol:
-            break
-    return p.withColumnRenamed("p", "p_purchase")
-
-
-def markov_purchase_probability(
-    spark: SparkSession,
-    views: DataFrame,
-    purchases: DataFrame,
-    max_local_states: int = DEFAULT_MAX_LOCAL_STATES,
-) -> DataFrame:
+def product(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Product of two sparse matrices held as src, dst, w."""
+    return a.toDF("src", "by", "w").join(b.toDF("by", "dst", "v"), "by").groupBy("src", "dst").agg(F.sum(F.col("w") * F.col("v")).alias("w"))
+
+
+def total(*tables: DataFrame) -> DataFrame:
+    """Sum of tables of one shape whose last column is the value."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.union(t)
+    *keys, value = out.columns
+    return out.groupBy(*keys).agg(F.sum(value).alias(value))
+
+
+@dataclass
+class Visits:
+    """Expected visits N = 1 + Q + Q^2 + ... of a chain, in blocks of common and rare states.
+
+    ``inverse`` is N between the common states ``core``.  ``among`` adds up walks
+    that stay among rare states; ``into`` and ``back`` those that enter them from,
+    or leave them to, a common state.
+    """
+
+    spark: SparkSession
+    core: list[str]
+    inverse: np.ndarray
+    among: DataFrame
+    into: DataFrame
+    back: DataFrame
+
+    @classmethod
+    def of(cls, moves: DataFrame, states: DataFrame, core: int) -> Visits:
+        """From moves (src, dst, w), whose weights add up to less than one on some way out of every state, and states (state, n)."""
+        spark = moves.sparkSession
+        names = [r.state for r in states.orderBy(F.desc("n"), "state").limit(core).collect()]
+        common = F.broadcast(spark.createDataFrame([(c,) for c in names], "state string"))
+        marked = moves
+        for end in ("src", "dst"):
+            marked = marked.join(common.select(F.col("state").alias(end), F.lit(True).alias(f"{end}_common")), end, "left")
+        marked = stored(marked.select("src", "dst", "w", *(F.coalesce(f"{e}_common", F.lit(False)).alias(f"{e}_common") for e in ("src", "dst"))), "moves")
+        block = lambda a, b: marked.where(f"src_common = {a} and dst_common = {b}").select("src", "dst", "w")
+
+        walks = block(False, False)
+        among = stored(states.join(common, "state", "left_anti").select(F.col("state").alias("src"), F.col("state").alias("dst"), F.lit(1.0).alias("w")), "walks")
+        while (walks.groupBy("src").agg(F.sum("w").alias("w")).agg(F.max("w")).first()[0] or 0.0) > 1e-17:
+            among = stored(total(among, product(walks, among)), "walks")  # walks of up to twice as many moves
+            walks = stored(product(walks, walks), "walks")
+        into, back = stored(product(block(True, False), among), "into"), stored(product(among, block(False, True)), "back")
+
+        index = {c: i for i, c in enumerate(names)}
+        matrix = np.eye(len(names))
+        for r in total(block(True, True), product(block(True, False), back)).collect():  # at most core * core rows
+            matrix[index[r.src], index[r.dst]] -= r.w
+        return cls(spark, names, np.linalg.inv(matrix), among, into, back)
+
+    def _core(self, values: np.ndarray) -> DataFrame:
+        return self.spark.createDataFrame(list(zip(self.core, values.tolist())), "state string, value double")
+
+    def apply(self, vector: DataFrame, left: bool = False) -> DataFrame:
+        """N times a vector (state, value), or with ``left`` the vector times N; states with a zero may be missing."""
+        here, there = ("src", "dst") if left else ("dst", "src")
+
+        def times(table: DataFrame, v: DataFrame) -> DataFrame:
+            return table.join(v.withColumnRenamed("state", here), here).select(F.col(there).alias("state"), (F.col("w") * F.col("value")).alias("value"))
+
+        own = vector.join(F.broadcast(self._core(np.zeros(len(self.core))).select("state")), "state")
+        sums = {r.state: r.value for r in total(own, times(self.back if left else self.into, vector)).collect()}
+        values = np.array([sums.get(c, 0.0) for c in self.core])
+        known = self._core(values @ self.inverse if left else self.inverse @ values)
+        return total(known, times(self.among, vector), times(self.into if left else self.back, known))
+
+    def own(self) -> DataFrame:
+        """Expected visits of each state to itself (state, value)."""
+        size = len(self.core)
+        pairs = self.spark.createDataFrame(
+            [(a, b, float(v)) for a, row in zip(self.core, self.inverse) for b, v in zip(self.core, row)], "leave string, enter string, visits double",
+        ) if size else self.spark.createDataFrame([], "leave string, enter string, visits double")
+        around = self.back.toDF("state", "leave", "out").join(self.into.toDF("enter", "state", "in"), "state")
+        around = around.join(F.broadcast(pairs), ["leave", "enter"]).select("state", F.expr("out * visits * in").alias("value"))
+        return total(self._core(np.diagonal(self.inverse)), self.among.where("src = dst").select("src", "w"), around)
+
+
+def _chain(views: DataFrame, purchases: DataFrame, core: int) -> tuple[DataFrame, DataFrame, Visits]:
+    """The chain's states, its chances to go straight on to a purchase, and its expected visits."""
+    edges = stored(chain_edges(views, purchases), "edges")
+    states = edges.groupBy(F.col("src").alias("state")).agg(F.sum("n").alias("n"))
+    chances = edges.join(states.withColumnRenamed("state", "src").withColumnRenamed("n", "out"), "src").select("src", "dst", (F.col("n") / F.col("out")).alias("w"))
+    buying = chances.where(F.col("dst") == PURCHASE).select(F.col("src").alias("state"), F.col("w").alias("value"))
+    return states.select("state"), buying, Visits.of(chances.where(~F.col("dst").isin(PURCHASE, EXIT)), states, core)
+
+
+def markov_purchase_probability(spark: SparkSession, views: DataFrame, purchases: DataFrame, core: int = CORE) -> DataFrame:
     """Per state (start and every page label): probability a walk from it ends in purchase."""
-    edges = chain_edges(views, purchases).persist()
-    if _state_count(edges) <= max_local_states:
-        states, q, r = _transient_system(edges)
-        p = np.linalg.solve(np.eye(len(states)) - q, r) if states else np.zeros(0)
-        edges.unpersist()
-        return spark.createDataFrame(
-            [(s, float(v)) for s, v in zip(states, p)], "state string, p_purchase double"
-        )
-    return _purchase_probability_distributed(spark, edges, 1e-12, 10_000)
-
-
-def markov_removal_effect(
-    spark: SparkSession,
-    views: DataFrame,
-    purchases: DataFrame,
-    max_local_states: int = DEFAULT_MAX_LOCAL_STATES,
-) -> DataFrame:
+    states, buying, visits = _chain(views, purchases, core)
+    return states.join(visits.apply(buying), "state", "left").select("state", F.coalesce("value", F.lit(0.0)).alias("p_purchase"))
+
+
+def markov_removal_effect(spark: SparkSession, views: DataFrame, purchases: DataFrame, core: int = CORE) -> DataFrame:
     """Per page label: the relative drop in purchase probability when the page is removed.
 
     Removing page x (every move into it goes to exit) changes the start's
-    purchase probability to q_x = q - h_x p(x), where h_x is the probability
-    of ever reaching x from start and p(x) the purchase probability from x.
-    With the fundamental matrix N = (I - Q)^-1, h_x = N[start, x] / N[x, x],
-    so one inversion gives every page's effect.
+    purchase probability q to q - h p, where p is the purchase probability from
+    x and h the chance to reach x from the start: the visits to x from the start
+    over the visits to x from x itself.
+    """
+    states, buying, visits = _chain(views, purchases, core)
+    chance = stored(visits.apply(buying).toDF("state", "p"), "chance")
+    reached = visits.apply(spark.createDataFrame([(START, 1.0)], "state string, value double"), left=True).toDF("state", "reached")
+    found = states.where(F.col("state") != START).join(chance, "state", "left").join(reached, "state", "left").join(visits.own().toDF("state", "own"), "state")
+    start = (chance.where(F.col("state") == START).first() or (None, 0.0))[1]
+    drop = F.coalesce(F.col("reached") * F.col("p") / F.col("own"), F.lit(0.0)) / F.lit(start) if start else F.lit(None).cast("double")
+    effects = stored(found.select(F.col("state").alias("page"), drop.alias("removal_effect")), "effects")
+    everything = effects.agg(F.sum("removal_effect")).first()[0]
+    return effects.withColumn("share", F.try_divide("removal_effect", F.lit(everything).cast("double")))
+
+
+def page_transition_rank(spark: SparkSession, views: DataFrame, transitions: DataFrame, damping: float = DAMPING, core: int = CORE) -> DataFrame:
+    """PageRank over page labels, weighted by transition counts, dangling pages spread evenly.
+
+    Jumps to a random page, from anywhere and from dangling pages, reach all
+    pages alike.  So the ranks are the expected visits of walks that begin
+    anywhere and go on with chance ``damping``, scaled to add up to one.
     """
-    edges = chain_edges(views, purchases).persist()
-    n_states = _state_count(edges)
-    if n_states > max_local_states:
-        edges.unpersist()
-        raise ValueError(
-            f"{n_states} chain states exceed max_local_states={max_local_states}; "
-            "raise the limit on a driver with room for an n x n matrix"
-        )
-    states, q, r = _transient_system(edges)
-    edges.unpersist()
-    fundamental = np.linalg.inv(np.eye(len(states)) - q)
-    p = fundamental @ r
-    s = states.index(START)
-    q_start = p[s]
-    rows = []
-    effects = {}
-    for i, name in enumerate(states):
-        if name == START:
-            continue
-        hit = fundamental[s, i] / fundamental[i, i]
-        q_x = q_start - hit * p[i]
-        effects[name] = None if q_start == 0 else float(1.0 - q_x / q_start)
-    total = sum(v for v in effects.values() if v is not None)
-    for name, eff in effects.items():
-        share = None if eff is None or total == 0 else float(eff / total)
-        rows.append((name, eff, share))
-    return spark.createDataFrame(rows, "page string, removal_effect double, share double")
-
-
-def page_transition_rank(
-    spark: SparkSession,
-    views: DataFrame,
-    transitions: DataFrame,
-    damping: float = DAMPING,
-    max_local_states: int = DEFAULT_MAX_LOCAL_STATES,
-) -> DataFrame:
-    """PageRank over page labels, weighted by transition counts, dangling pages spread evenly."""
-    nodes = views.select(F.col("page").alias("page")).distinct().persist()
-    n = nodes.count()
-    if n == 0:
-        nodes.unpersist()
-        return spark.createDataFrame([], "page string, rank double")
-    if n <= max_local_states:
-        labels = sorted(r["page"] for r in nodes.collect())
-        nodes.unpersist()
-        index = {p: i for i, p in enumerate(labels)}
-        w = np.zeros((n, n))
-        for row in transitions.select("from_page", "to_page", "transitions").collect():
-            w[index[row["from_page"]], index[row["to_page"]]] += row["transitions"]
-        out = w.sum(axis=1)
-        dangling = out == 0
-        m = np.where(dangling[:, None], 1.0 / n, w / np.where(out > 0, out, 1.0)[:, None])
-        # r = (1 - d)/n + d * M^T r  =>  (I - d M^T) r = (1 - d)/n
-        rank = np.linalg.solve(np.eye(n) - damping * m.T, np.full(n, (1.0 - damping) / n))
-        rank = rank / rank.sum()
-        return spark.createDataFrame([(p, float(rank[index[p]])) for p in labels], "page string, rank double")
-    return _page_rank_distributed(spark, nodes, transitions, n, damping)
-
-
-def _page_rank_distributed(spark, nodes, transitions, n, damping, tol=1e-13, max_iter=1000):
-    checkpoint_dir(spark)
-    out = transitions.groupBy("from_page").agg(F.sum("transitions").alias("_out"))
-    probs = transitions.join(out, "from_page").select(
-        F.col("from_page").alias("src"), F.col("to_page").alias("dst"), (F.col("transitions") / F.col("_out")).alias("w")
-    ).checkpoint()
-    has_out = out.select(F.col("from_page").alias("page"))
-    rank = nodes.select("page", F.lit(1.0 / n).alias("r")).checkpoint()
-    for i in range(max_iter):
-        dangling_mass = rank.join(has_out, "page", "left_anti").agg(F.sum("r")).first()[0] or 0.0
-        flow = probs.join(rank.withColumnRenamed("page", "src"), "src").groupBy(F.col("dst").alias("page")).agg(
-            F.sum(F.col("w") * F.col("r")).alias("_in")
-        )
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        nxt = nodes.join(flow, "page", "left").select(
-            "page", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("r")
-        )
-        nxt = nxt.checkpoint() if i % 5 == 4 else nxt.cache()
-        delta = nxt.join(rank.withColumnRenamed("r", "_old"), "page").agg(F.max(F.abs(F.col("r") - F.col("_old")))).first()[0]
-        rank = nxt
-        if delta is not None and delta < tol:
-            break
-    return rank.withColumnRenamed("r", "rank")
+    moves = stored(transitions.select("from_page", "to_page", "transitions"), "transitions")
+    out = moves.groupBy("from_page").agg(F.sum("transitions").alias("out"))
+    chances = moves.join(out, "from_page").select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"), (damping * F.col("transitions") / F.col("out")).alias("w"))
+    pages = stored(views.groupBy(F.col("page").alias("state")).agg(F.count("*").alias("n")), "pages")
+    ranks = stored(Visits.of(chances, pages, core).apply(pages.select("state", F.lit(1.0).alias("value")), left=True), "ranks")
+    everything = ranks.agg(F.sum("value")).first()[0] or 1.0
+    return ranks.select(F.col("state").alias("page"), (F.col("value") / F.lit(everything)).alias("rank"))

@@ -53,26 +53,21 @@ def brute_force(exclude=None):
     return p
 
 
-def test_purchase_probability(spark, tiny):
+@pytest.mark.parametrize("core", [1, 2, 400])
+def test_purchase_probability(spark, tiny, core):
+    """The same values, whichever states count as common."""
     v, p = tiny
-    got = {r.state: r.p_purchase for r in markov.markov_purchase_probability(spark, v, p).collect()}
+    got = {r.state: r.p_purchase for r in markov.markov_purchase_probability(spark, v, p, core).collect()}
     want = brute_force()
     assert set(got) == set(want)
     for s in want:
         assert got[s] == pytest.approx(want[s], rel=1e-6, abs=1e-12)
 
 
-def test_purchase_probability_distributed_path(spark, tiny):
+@pytest.mark.parametrize("core", [1, 2, 400])
+def test_removal_effect(spark, tiny, core):
     v, p = tiny
-    got = {r.state: r.p_purchase for r in markov.markov_purchase_probability(spark, v, p, max_local_states=1).collect()}
-    want = brute_force()
-    for s in want:
-        assert got[s] == pytest.approx(want[s], rel=1e-6, abs=1e-9)
-
-
-def test_removal_effect(spark, tiny):
-    v, p = tiny
-    got = {r.page: (r.removal_effect, r.share) for r in markov.markov_removal_effect(spark, v, p).collect()}
+    got = {r.page: (r.removal_effect, r.share) for r in markov.markov_removal_effect(spark, v, p, core).collect()}
     q = brute_force()["start"]
     effects = {x: 1 - brute_force(exclude=x)["start"] / q for x in ("PAGE1", "PAGE2", "PAGE3")}
     total = sum(effects.values())
@@ -81,11 +76,19 @@ def test_removal_effect(spark, tiny):
         assert got[x][1] == pytest.approx(e / total, rel=1e-6)
 
 
-def test_page_rank_local_and_distributed_agree(spark, tiny):
+def test_chain_without_purchases(spark, tiny):
+    v, p = tiny
+    got = markov.markov_removal_effect(spark, v, p.limit(0)).collect()
+    assert {(r.removal_effect, r.share) for r in got} == {(None, None)}
+    assert markov.markov_removal_effect(spark, v.limit(0), p.limit(0)).collect() == []
+    assert markov.page_transition_rank(spark, v.limit(0), behaviour.page_transitions(v.limit(0))).collect() == []
+
+
+def test_page_rank(spark, tiny):
     v, _ = tiny
     transitions = behaviour.page_transitions(v)
     local = {r.page: r.rank for r in markov.page_transition_rank(spark, v, transitions).collect()}
-    dist = {r.page: r.rank for r in markov.page_transition_rank(spark, v, transitions, max_local_states=1).collect()}
+    dist = {r.page: r.rank for r in markov.page_transition_rank(spark, v, transitions, core=1).collect()}
     assert sum(local.values()) == pytest.approx(1.0)
     for k in local:
         assert dist[k] == pytest.approx(local[k], rel=1e-6)

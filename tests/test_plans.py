@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import reports
+from shoptrail.operators import behaviour, reports
 from shoptrail.plans import queries
 
 CORE = [
@@ -87,3 +87,10 @@ def test_views_are_never_joined_by_session_alone(spark, shuffled_joins, one_hot_
     assert len(joins) > len(by_session)
     for i in by_session:
         assert any(re.search(r"HashAggregate\(keys=\[[^]]*_seq_bucket", line) for line in lines[i + 1:i + 5]), lines[i]
+
+
+def test_funnel_gathers_views_by_hour(spark, shuffled_joins, one_hot_session):
+    """What is gathered by session alone is a list for each hour."""
+    lines = plan(behaviour.ordered_page_funnel(spark, one_hot_session[0])).splitlines()
+    gathered = [line for line in lines if "Exchange hashpartitioning" in line]
+    assert [line.split("hashpartitioning(")[1].split(")")[0].count("#") for line in gathered] == [2, 3]
