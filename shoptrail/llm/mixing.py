@@ -26,7 +26,7 @@ def targets(sizes: Sequence[int], weights: Sequence[float], most: float) -> list
         whole = sum(weights[i] for i in open_)
         full = [i for i in open_ if left * weights[i] / whole > most * sizes[i]]
         for i in full or open_:
-            out[i] = most * sizes[i] if full else left * weights[i] / whole
+            out[i] = float(most * sizes[i]) if full else left * weights[i] / whole
         if not full:
             break
         left -= sum(out[i] for i in full)
@@ -54,7 +54,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     Adds size, source_size, target and places, an array with one (shard, place)
     for each time that the mix takes the document, which may be none; sort a
     shard by place to shuffle it.  Columns of ``docs`` with these names are
-    replaced.  A source misses its target by half a document at most.  One row
+    replaced.  A source misses its target by half of a document at most, the smallest left where documents are few.  One row
     per source and block, ``blocks`` for each source, reaches the driver.
     """
     docs = docs.drop("size", "source_size", "target", "places")
@@ -73,15 +73,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     rng = np.random.default_rng(seed)
     orders, quotas, last = [], [], {}
     for s, size, target in zip(names, sizes, wanted):
-        order = rng.permutation(blocks)
+        order = rng.permutation(blocks).tolist()
         passes = int(target // size) if size else 0
         rest = target - passes * size
-        sums = np.cumsum(words[s][order])
-        whole = int(np.searchsorted(sums, rest, "right")) if rest > 0 else 0
-        orders.append(order)
-        quotas.append(passes * blocks + whole)
-        if whole < blocks and (more := rest - (sums[whole - 1] if whole else 0)) > 0:
-            last[s] = (int(order[whole]), float(more), passes)
+        fits, more = [], rest
+        for b in order if rest > 0 else []:
+            if words[s][b] <= more:  # a block that is too large makes way for smaller ones
+                fits.append(b)
+                more -= words[s][b]
+        over = sorted(set(order) - set(fits), key=lambda b: (words[s][b], b))
+        orders.append(fits + over)
+        quotas.append(passes * blocks + len(fits))
+        if over and more > 0:
+            last[s] = (over[0], float(more), passes)
             quotas[-1] += 1
 
     spark = docs.sparkSession

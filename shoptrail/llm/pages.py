@@ -12,7 +12,9 @@ from __future__ import annotations
 import html as markup
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 from shoptrail.llm.common import broadcast_if_small, pieces, saved
 
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|textarea|title|iframe|svg|math|select|object|canvas)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|(?P<comment>\Z))|<(?P<raw>script|style|template|noscript|textarea|title|iframe|svg|math|select|object|canvas)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</(?P=raw)\s*>|(?P<unended>\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -40,42 +42,72 @@ ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising spons
     newsletter subscribe subscription signup login popup modal toolbar pagination pager widget complementary contentinfo""".split())
 
 
+#: Text nested deeper than this is kept this deep, so that trees of any page can be walked.
+DEEPEST = 200
+
+
 class Node:
-    __slots__ = ("tag", "names", "aside", "main", "children", "key")
+    __slots__ = ("tag", "names", "aside", "main", "inside", "children", "key")
 
     def __init__(self, tag: str, attributes: str = "", inside: bool = False):
         names = {w.lower() for m in NAMES.finditer(attributes) for w in WORDS.findall(m[1] or m[2] or m[3] or "")} if "=" in attributes else ()
-        self.tag, self.names, self.children, self.key = tag, names, [], None
+        self.tag, self.names, self.inside, self.children, self.key = tag, names, inside, [], None
         self.main = tag in ("article", "main") or ("main" in names and "role" in attributes) or {"article", "body"} <= set(names)
         self.aside = tag in ASIDE or bool(ASIDE_NAMES & set(names)) or (not inside and (tag == "header" or "header" in names)) or ("hid" in attributes or "none" in attributes) and bool(HIDDEN.search(attributes))
 
 
 def parse(html: str) -> Node:
-    """The page's elements and texts; comments, scripts and the like are left out and missing end tags are supplied."""
+    """The page's elements and texts; comments, scripts and the like are left out and missing end tags are supplied.
+
+    Below ``DEEPEST`` levels each text becomes a child of the element there, and
+    stands aside if one of those between does.
+    """
     root = Node("html")
-    stack = [root]
-    for m in TOKENS.finditer(html):
+    stack, opened, unended = [root], Counter(), False
+
+    def close(depth: int) -> None:
+        opened.subtract(n.tag for n in stack[depth:])
+        del stack[depth:]
+
+    def add(text: str) -> None:
+        text = markup.unescape(text) if "&" in text else text
+        if len(stack) > DEEPEST:
+            holder = copy(stack[-1])
+            holder.children = [text]
+            stack[DEEPEST - 1].children.append(holder)
+        else:
+            stack[-1].children.append(text)
+
+    last = html.rfind(">") + 1  # no tag ends after it
+    for m in TOKENS.finditer(html, 0, last):
+        unended = m["comment"] is not None or m["unended"] is not None
         if text := m["text"]:
-            stack[-1].children.append(markup.unescape(text) if "&" in text else text)
+            add(text)
         elif tag := m["tag"]:
             tag = tag.lower()
             if m["end"]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-                if depth:
-                    del stack[depth:]
+                if opened[tag] > 0:
+                    close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
                 continue
             ended = ENDS.get(tag)
-            if ended:
+            if ended and any(opened[t] > 0 for t in ended):
                 for i in range(len(stack) - 1, 0, -1):
                     if stack[i].tag in ended:
-                        del stack[i:]
+                        close(i)
                         break
                     if stack[i].tag not in INLINE:
                         break
-            node = Node(tag, m["attributes"], any(n.main for n in stack))
-            stack[-1].children.append(node)
+            above = stack[-1]
+            node = Node(tag, m["attributes"], above.inside or above.main)
+            if len(stack) < DEEPEST:
+                above.children.append(node)
+            elif len(stack) > DEEPEST:
+                node.aside, node.main = node.aside or above.aside, node.main or above.main
             if tag not in VOID and not m["attributes"].endswith("/"):
                 stack.append(node)
+                opened[tag] += 1
+    if not unended and (text := html[last:].split("<!--")[0]):
+        add(text)
     return root
 
 
@@ -229,6 +261,7 @@ def extract_text(pages: DataFrame, share: float = 0.6) -> DataFrame:
     ``pages`` has page_id, url and html; a null html counts as empty.  An
     existing column text is replaced.  Character references are decoded, white
     space inside a block becomes one blank, and blocks are joined by one blank.
+    Elements may be nested to any depth, and tags may be left unfinished.
     A host's template takes at least two distinct pages; other pages, and those
     without a host, are read by their markup alone.
     """

@@ -22,6 +22,8 @@ ROWS = 1 << 15
 QUERIES = 256
 #: Dimensions whose sums are prepared together, for each choice of none, plus or minus.
 TOGETHER = 3
+#: Scaled components from here on leave no room to add.
+LARGEST = 1 << 61
 
 
 def add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -77,9 +79,9 @@ class SlicedBlock:
                     carry[1:] = both[:-1]
             total[b:] = add(total[b:], np.concatenate([add(kept, carry), np.zeros((bits - b, len(self.all)), np.uint64)]))
         highest = (1 << self.bits) - 1
-        return total, int(self.low * query.sum() - highest * size[sign < 0].sum())
+        return total, self.low * sum(query.tolist()) - highest * sum(size[sign < 0].tolist())
 
-    def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, list[int]]:
         """Ids and scores of the ``k`` best rows other than the query's own; among equal scores the smallest ids."""
         total, shift = self.scores(query)
         open_, sure, missing = self.all.copy(), np.zeros_like(self.all), k
@@ -95,13 +97,14 @@ class SlicedBlock:
         at = lambda bitmap: np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
         rows = np.concatenate([at(sure), at(open_)[:missing]])
         bits = (total[:, rows // 64] >> (rows % 64).astype(np.uint64)) & np.uint64(1)
-        return self.ids[rows], (bits.astype(np.int64) << np.arange(len(total))[:, None]).sum(axis=0) + shift
+        wide = np.int64 if len(total) < 63 else object
+        return self.ids[rows], [int(s) + shift for s in (bits.astype(wide) << np.arange(len(total)).astype(wide)[:, None]).sum(axis=0)]
 
 
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
     """vec_id and values, floor(scale * x) of each component, of the vectors that can be compared."""
-    whole = "embedding is not null and size(embedding) > 0 and not exists(embedding, x -> x is null or isnan(x) or abs(floor({0}D * x)) >= 2147483648)"
-    return vectors.where(whole.format(scale)).select("vec_id", F.expr(f"transform(embedding, x -> cast(floor({scale}D * x) as int))").alias("values"))
+    whole = "embedding is not null and size(embedding) > 0 and not exists(embedding, x -> x is null or isnan(x) or abs(floor({0}D * x)) >= {1})"
+    return vectors.where(whole.format(scale, LARGEST)).select("vec_id", F.expr(f"transform(embedding, x -> cast(floor({scale}D * x) as bigint))").alias("values"))
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
@@ -109,8 +112,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
 
     Both tables have vec_id (long) and embedding; components are taken as
     floor(scale * x) in double precision.  Vectors that are null or empty, or
-    hold a null, non-finite or over-large component (31 bits when scaled), take
-    no part, and vectors are compared with those of their own length.  Returns
+    hold a null or non-finite component, or one of 2^61 or more when scaled, take
+    no part, and vectors are compared with those of their own length.  A score
+    that doesn't fit 64 bits is null and ranks last.  Returns
     query_id, rank (from 1), vec_id and score; equal scores go to the smaller
     vec_id, and a query with fewer than ``k`` candidates gets them all.
     """
@@ -123,7 +127,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
         ids, values = [], []
         for b in batches:
             ids.append(b.column("vec_id").to_numpy())
-            values.append(b.column("values").flatten().to_numpy().astype("<i4"))
+            values.append(b.column("values").flatten().to_numpy().astype("<i8"))
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([key[1].as_py()], pa.int64()), *(pa.array([np.concatenate(c).tobytes()], pa.binary()) for c in (ids, values))], names=["length", "part", "ids", "values"])
 
     packed = "length int, part long, ids binary, values binary"
@@ -134,10 +138,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for length, ids, values, query_ids, query_values in zip(*(c.to_pylist() for c in b.columns)):
-                block = SlicedBlock(np.frombuffer(ids, np.int64), np.frombuffer(values, "<i4").reshape(-1, length).astype(np.int64))
-                for own, query in zip(np.frombuffer(query_ids, np.int64).tolist(), np.frombuffer(query_values, "<i4").reshape(-1, length).astype(np.int64)):
+                block = SlicedBlock(np.frombuffer(ids, np.int64), np.frombuffer(values, "<i8").reshape(-1, length))
+                for own, query in zip(np.frombuffer(query_ids, np.int64).tolist(), np.frombuffer(query_values, "<i8").reshape(-1, length)):
                     found, scores = block.best(query, own, k)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), own)), pa.array(found), pa.array(scores)], names=["query_id", "vec_id", "score"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), own)), pa.array(found), pa.array([s if -(1 << 63) <= s < 1 << 63 else None for s in scores], pa.int64())], names=["query_id", "vec_id", "score"])
 
     pairs = index.join(F.broadcast(asked_sizes), "length").withColumn("asked", F.explode(F.expr("sequence(0L, parts - 1)")))
     pairs = pairs.join(asked.withColumnRenamed("part", "asked"), ["length", "asked"]).repartition("length", "part", "asked")

@@ -32,3 +32,13 @@ def test_mix_meets_targets(spark):
 
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_few_long_documents_come_near_the_target(spark):
+    """Where the next document is too long for what is missing, shorter ones take its place."""
+    rng = random.Random(5)
+    rows = [(i, "w " * int(rng.paretovariate(2) * 20), f"s{i % 12:02}") for i in range(500)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    sums = got.groupBy("source").agg(F.sum(F.expr("size * size(places)")).alias("taken"), F.max("target").alias("target")).collect()
+    assert len(sums) == 12
+    assert all(abs(r.taken / r.target - 1) < 0.05 for r in sums)

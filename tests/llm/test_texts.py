@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from shoptrail.llm import toxicity
 from shoptrail.llm.bpe import decode, encode
 from shoptrail.llm.licenses import NOTICES, find_licenses
-from shoptrail.llm.pages import extract_text
+from shoptrail.llm.pages import extract_text, main_text
 from shoptrail.llm.shards import permuted, training_order
 
 ODD = [None, "", " \n", "Hello, World's 123 çá İ ΑΣ x\x1cy", "a<|endoftext|>B <|startoftext|>", "x" * 5000, "é" * 700 + " ok", "I'll we've 'S", "word " * 4000, "tie", "tie"]
@@ -137,3 +137,21 @@ def test_labels_without_a_text_take_no_part_in_the_fit(spark):
     more = labels.union(spark.range(1000, 1_101_000).selectExpr("id", "cast(id % 2 as int)"))
     want, got = (toxicity.fit(docs, x, max_fit_rows=40) for x in (labels, more))
     assert np.isfinite(got.weights).all() and np.allclose(got.weights, want.weights, atol=0.01)
+
+
+def test_deep_and_unfinished_pages():
+    """Pages nested 100,000 deep, or with a megabyte of tags that never end, keep their text in order."""
+    deep = "<article>" + "<div><b>" * 50_000 + "one <i>two</i> three" + "</b></div>" * 50_000 + "<p>four</p></article><nav>menu</nav>"
+    assert main_text(deep) == "one two three four"
+    aside = "<article>first" + "<div>" * 300 + "<nav><p>menu</p></nav>last" + "</div>" * 300 + "</article>"
+    assert main_text(aside) == "first last"
+    assert main_text("<p>text</p>" + "<a " * 350_000).startswith("text <a <a")
+    assert main_text("<p>text</p><script>var x = '<p>'; y") == "text"
+    assert main_text("<p>text</p> more <!-- hidden") == "text more"
+
+
+def test_a_deeply_nested_page_has_a_template_too(spark):
+    page = lambda i: "<div>" * 2000 + f"Welcome<p>Story {i}</p>" + "</div>" * 2000
+    rows = [(i, f"http://deep.example/{i}", page(i)) for i in range(6)]
+    got = {r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(got) == 6 and all("Story" in t for t in got)

@@ -50,3 +50,15 @@ def test_near_duplicates(spark, rows):
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert top_k(none, none).collect() == near_duplicate_vectors(none).collect() == []
+
+
+def test_large_components_take_part(spark):
+    """Scores are exact up to the whole 64 bits."""
+    rows = [(0, [1.0, 2.0]), (1, [1e7, -3.0]), (2, [-1e13, 5.0]), (3, [1e30, 0.0]), (4, [7e14, 1.0])]
+    vectors = spark.createDataFrame([(i, v, 1, "") for i, v in rows], SCHEMA.replace("float", "double"))
+    good = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows if i != 3}
+    fits = lambda s: s if abs(s) < 1 << 63 else None
+    for query in (0, 1):
+        want = sorted(((sum(a * b for a, b in zip(v, good[query])), i) for i, v in good.items() if i != query), key=lambda x: (-x[0], x[1]))
+        got = top_k(vectors, vectors.where(f"vec_id = {query}")).orderBy("rank").collect()
+        assert {(r.vec_id, r.score) for r in got} == {(i, fits(s)) for s, i in want}
