@@ -2,9 +2,10 @@
 
 Each word keeps its parts side by side with an array of the ranks of adjacent
 pairs.  The smallest rank is looked up, its boundary deleted and the ranks of
-the two neighbours refreshed, until no pair can merge.  Words longer than
-``SHORT`` bytes merge the same way through a heap, which keeps texts without
-any white space linear.
+the two neighbours refreshed, until no pair can merge.  All new words of a piece
+of text take these steps together, a row each.  Words longer than ``SHORT``
+bytes merge the same way through a heap, which keeps texts without any white
+space linear.
 
 Supported vocabularies: BPE over byte-level characters with an end-of-word
 suffix, normalised by NFC, white space and lower case.
@@ -15,8 +16,9 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from struct import pack
 
 import numpy as np
@@ -28,9 +30,13 @@ from pyspark.sql import types as T
 from shoptrail.llm.common import bound_batches, pieces
 
 SHORT = 200
-#: A worker remembers so many runs of text, and as many again that it met before those.
-CACHED_WORDS = 150_000
+#: A worker remembers at least so many runs of text that it met last.
+CACHED_WORDS = 100_000
+#: Texts are encoded in pieces of about so many bytes.
+PIECE = 1 << 20
 NO_MERGE = 1 << 60
+#: Each is a word of its own at the end of a run of letters.
+MARKS = frozenset(".,;:!?")
 
 
 def byte_characters() -> list[str]:
@@ -40,18 +46,33 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
-def merge_short(parts: list[int], merges: dict[int, int]) -> list[int]:
-    get = merges.get
-    ranks = [get(a << 20 | b, NO_MERGE) for a, b in zip(parts, parts[1:])]
-    while ranks and (best := min(ranks)) < NO_MERGE:
-        i = ranks.index(best)
-        parts[i] = merged = best & 0xFFFFF
-        del parts[i + 1], ranks[i]
-        if i:
-            ranks[i - 1] = get(parts[i - 1] << 20 | merged, NO_MERGE)
-        if i < len(ranks):
-            ranks[i] = get(merged << 20 | parts[i + 1], NO_MERGE)
-    return parts
+def merge_short(parts: np.ndarray, lengths: np.ndarray, rank: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the parts of many words, a row each with ``lengths`` parts; returns the parts left and their numbers."""
+    out, left = parts.copy(), lengths.copy()
+    rows, column = np.arange(len(parts)), np.arange(parts.shape[1])
+    ranks = np.full(parts.shape, NO_MERGE)
+    pair = column + 1 < lengths[:, None]
+    ranks[pair] = rank(parts[pair], np.roll(parts, -1, axis=1)[pair])
+    while True:
+        at = ranks.argmin(axis=1)
+        best = ranks[np.arange(len(rows)), at]
+        open_ = best < NO_MERGE
+        if not open_.all():
+            done = rows[~open_]
+            out[done], left[done] = parts[~open_], lengths[~open_]
+            rows, parts, ranks, lengths, at, best = (x[open_] for x in (rows, parts, ranks, lengths, at, best))
+            if not len(rows):
+                return out, left
+        each, merged = np.arange(len(rows)), best & 0xFFFFF
+        gone = column[:-1] > at[:, None]
+        np.copyto(parts[:, :-1], parts[:, 1:].copy(), where=gone)
+        np.copyto(ranks[:, :-1], ranks[:, 1:].copy(), where=gone | (column[:-1] == at[:, None]))
+        parts[each, at] = merged
+        lengths -= 1
+        i = np.flatnonzero(at > 0)
+        ranks[i, at[i] - 1] = rank(parts[i, at[i] - 1], merged[i])
+        i = np.flatnonzero(at + 1 < lengths)
+        ranks[i, at[i]] = rank(merged[i], parts[i, at[i] + 1])
 
 
 def merge_long(parts: list[int], merges: dict[int, int]) -> list[int]:
@@ -75,26 +96,6 @@ def merge_long(parts: list[int], merges: dict[int, int]) -> list[int]:
     return [p for p in parts if p >= 0]
 
 
-class WordIds(dict):
-    """Ids of a run of text without white space, as little-endian bytes, computed when first asked for."""
-
-    def __init__(self, bpe: Bpe):
-        super().__init__()
-        self.bpe = bpe
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, run: str) -> bytes:
-        ids = self.older.pop(run, None)
-        if ids is None:
-            ids = b"".join(self.bpe.word(w) for w in self.bpe.words.findall(run))
-        if len(run) <= SHORT:
-            if len(self) >= CACHED_WORDS:
-                self.older = dict(self)
-                self.clear()
-            self[run] = ids
-        return ids
-
-
 class Bpe:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -112,28 +113,75 @@ class Bpe:
         self.tokens = [""] * (max(names.values()) + 1)
         for token, i in names.items():
             self.tokens[i] = token
-        self.runs = WordIds(self)
+        self.pairs = np.array(sorted(self.merges), np.int64)
+        self.ranks = np.append([self.merges[k] for k in self.pairs.tolist()], NO_MERGE)
+        self.runs: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def word(self, word: str) -> bytes:
+    def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Rank of each pair of tokens, with the token it becomes in the lower 20 bits."""
+        wanted = a << 20 | b
+        at = np.searchsorted(self.pairs, wanted)
+        return self.ranks[np.where(self.pairs[np.minimum(at, len(self.pairs) - 1)] == wanted, at, len(self.pairs))]
+
+    def long_word(self, word: str) -> bytes:
         data = word.encode("utf-8")
-        parts = [self.inner[b] for b in data]
-        parts[-1] = self.last[data[-1]]
-        parts = (merge_short if len(parts) <= SHORT else merge_long)(parts, self.merges)
+        parts = merge_long([*(self.inner[b] for b in data[:-1]), self.last[data[-1]]], self.merges)
         return pack(f"<{len(parts)}I", *parts)
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers; special tokens in the text keep their id."""
-        if self.split and any(t in text for t in self.added):
-            return b"".join(self.added.get(part) or self.plain(part) for part in self.split.split(text))
-        return self.plain(text)
-
-    def plain(self, text: str) -> bytes:
+    def short_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids; words of about equal length are merged together."""
+        coded = [w.encode("utf-8") for w in words]
+        sizes = np.array([len(c) for c in coded], np.int64)
+        low = 0
+        for high in (8, 12, 16, 24, 48, SHORT):
+            chosen = np.flatnonzero((sizes > low) & (sizes <= high)).tolist()
+            low = high
+            if chosen:
+                lengths = sizes[chosen]
+                inside = np.arange(high) < lengths[:, None]
+                parts = np.zeros((len(chosen), high), np.int64)
+                data = np.frombuffer(b"".join([coded[i] for i in chosen]), np.uint8)
+                parts[inside] = np.array(self.inner)[data]
+                parts[np.arange(len(chosen)), lengths - 1] = np.array(self.last)[data[np.cumsum(lengths) - 1]]
+                parts, lengths = merge_short(parts, lengths, self.rank)
+                ids = parts[np.arange(high) < lengths[:, None]].astype("<u4").tobytes()
+                ends = (np.cumsum(lengths) * 4).tolist()
+                yield from ((words[i], ids[start:end]) for i, start, end in zip(chosen, [0, *ends], ends))
+
+    def learn(self, runs: set[str]) -> None:
+        """Find the ids of runs of text without white space, and remember them for the texts to come."""
+        if len(self.runs) > CACHED_WORDS:
+            self.older, self.runs = self.runs, {}
+        fresh = runs.difference(self.runs)
+        known = {r: ids for r in fresh if (ids := self.older.get(r)) is not None} if self.older else {}
+        self.runs.update(known)
+        fresh.difference_update(known)
+        words = {r for r in fresh if r.isalpha()}  # letters alone are one word
+        mixed = [(r, (r[:-1], r[-1]) if r[-1:] in MARKS and r[:-1].isalpha() else tuple(self.words.findall(r))) for r in fresh - words]
+        words.update(chain.from_iterable(found for _, found in mixed))
+        words.difference_update(self.runs)
+        long = {w for w in words if len(w) * 4 > SHORT and len(w.encode("utf-8")) > SHORT}
+        self.runs.update(self.short_words(list(words - long)))
+        self.runs.update((w, self.long_word(w)) for w in long)
+        get = self.runs.__getitem__
+        self.runs.update([(r, b"".join(map(get, found))) for r, found in mixed])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; special tokens in the text keep their id."""
+        parts = [self.split.split(t) if self.split and any(a in t for a in self.added) else [t] for t in texts]
+        runs = [[[p] if p in self.added else self.plain(p) for p in split] for split in parts]
+        self.learn({r for split in runs for part in split for r in part}.difference(self.added))
+        find = (self.runs | self.added).__getitem__ if any(len(split) > 1 for split in parts) else self.runs.__getitem__
+        return [b"".join([b"".join(map(find, part)) for part in split]) for split in runs]
+
+    def plain(self, text: str) -> list[str]:
+        """The runs of a text between white space, normalised."""
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # a capital sigma never becomes a final one
         text = text.lower()
         # str.split also cuts at the four separators U+001C to U+001F, which aren't white space to the vocabulary
-        runs = regex.split(r"\s+", text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-        return b"".join(map(self.runs.__getitem__, runs))
+        return regex.split(r"\s+", text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -157,8 +205,8 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = loaded(vocabulary)
-        for b in pieces(batches, text):
-            out = pa.array([coder.encode(t or "") for t in b.column(text).to_pylist()], pa.binary())
+        for b in pieces(batches, text, PIECE):
+            out = pa.array(coder.encode([t or "" for t in b.column(text).to_pylist()]), pa.binary())
             yield pa.RecordBatch.from_arrays([*b.columns, out], names=[*b.schema.names, ids])
 
     return docs.mapInArrow(run, schema)
