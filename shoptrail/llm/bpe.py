@@ -13,6 +13,7 @@ suffix, normalised by NFC, white space and lower case.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import unicodedata
@@ -171,7 +172,11 @@ class Bpe:
         """Each text's ids as little-endian unsigned 32-bit integers; special tokens in the text keep their id."""
         parts = [self.split.split(t) if self.split and any(a in t for a in self.added) else [t] for t in texts]
         runs = [[[p] if p in self.added else self.plain(p) for p in split] for split in parts]
-        self.learn({r for split in runs for part in split for r in part}.difference(self.added))
+        gc.disable()  # nothing here refers to itself, and the collector would walk the whole cache again and again
+        try:
+            self.learn({r for split in runs for part in split for r in part}.difference(self.added))
+        finally:
+            gc.enable()
         find = (self.runs | self.added).__getitem__ if any(len(split) > 1 for split in parts) else self.runs.__getitem__
         return [b"".join([b"".join(map(find, part)) for part in split]) for split in runs]
 
