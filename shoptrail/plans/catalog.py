@@ -8,13 +8,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.rules import DEFAULT_RULES, CleaningRules
-from shoptrail.operators import cleaning, journeys
-from shoptrail.sources.raw import read_raw_page_views, read_raw_purchases
+from shoptrail.operators import cleaning, journeys, sales
+from shoptrail.schemas import RAW_ARRIVALS, RAW_BASKET_LINES
+from shoptrail.sources.raw import read_raw, read_raw_page_views, read_raw_purchases
 
 
 @dataclass
 class ShopLogs:
-    """The shop's raw logs in one folder: ``page_views``, ``purchases`` and their late deliveries.
+    """The shop's raw logs in one folder: ``page_views``, ``purchases``, their late deliveries, ``arrivals`` and ``basket_lines``.
 
     Each table is ``<folder>/<name>.<fmt>`` (a file or a folder of files).
     Every derived table is a lazy DataFrame; nothing runs until an action.
@@ -44,6 +45,20 @@ class ShopLogs:
     def raw_late_purchases(self) -> DataFrame:
         return read_raw_purchases(self.spark, self.path("late_purchases"), self.fmt)
 
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """How sessions came to the site, one row for each session and second."""
+        return sales.arrivals(read_raw(self.spark, self.path("arrivals"), RAW_ARRIVALS, self.fmt), self.rules)
+
+    @cached_property
+    def basket_lines(self) -> DataFrame:
+        """What was bought, each readable line once."""
+        return sales.basket_lines(read_raw(self.spark, self.path("basket_lines"), RAW_BASKET_LINES, self.fmt), self.rules)
+
+    @cached_property
+    def priced_purchases(self) -> DataFrame:
+        return sales.priced_purchases(self.purchases, self.basket_lines, self.arrivals)
+
     @cached_property
     def views(self) -> DataFrame:
         """``clean_page_views`` (the ``user_browsing`` table)."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import approx, behaviour, cleaning, journeys, markov, models, quality, reports, users
+from shoptrail.operators import approx, behaviour, cleaning, journeys, markov, models, quality, reports, sales, users
 from shoptrail.plans import changes, curation, dashboard
 from shoptrail.plans.catalog import ShopLogs
 from shoptrail.plans.scratch import scratch_folder, stored
@@ -293,6 +293,32 @@ def session_page_sequences_by_day(spark: SparkSession, folder: str) -> DataFrame
     return users.session_page_sequences_by_day(logs.views, logs.purchases)
 
 
+# Sales and channels --------------------------------------------------------
+
+
+def priced_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales table: each purchase with its basket's value and how its session came."""
+    return _logs(spark, folder).priced_purchases
+
+
+def conversion_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each channel and device turns sessions into purchases, and what these are worth."""
+    logs = _logs(spark, folder)
+    return sales.conversion_by_channel(logs.views, logs.priced_purchases, logs.arrivals)
+
+
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase shared among the channels that brought the user since the previous one."""
+    logs = _logs(spark, folder)
+    return sales.channel_attribution(logs.priced_purchases, logs.arrivals)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of products that are often in one basket, for bundles and recommendations."""
+    logs = _logs(spark, folder)
+    return sales.products_bought_together(logs.purchases, logs.basket_lines)
+
+
 # Estimates -----------------------------------------------------------------
 
 

@@ -26,6 +26,9 @@ RAW_PURCHASES = StructType(
     ]
 )
 
+RAW_ARRIVALS = StructType([StructField(c, StringType()) for c in ("user", "session_id", "timestamp", "channel", "device")])
+RAW_BASKET_LINES = StructType([StructField(c, StringType()) for c in ("user", "session_id", "timestamp", "product", "quantity", "price_cents")])
+
 # Typed scans: the time becomes whole epoch seconds.
 PAGE_VIEWS = StructType(
     [

@@ -21,7 +21,7 @@ def normalise(rows):
 
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
-    for t in ("page_views", "purchases", "late_page_views", "late_purchases"):
+    for t in ("page_views", "purchases", "late_page_views", "late_purchases", "arrivals", "basket_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con.sql(sql).fetchall()
 
