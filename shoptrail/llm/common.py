@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: saved tables, checked broadcasts, components."""
+"""Helpers shared by the corpus operators: saved tables, checked broadcasts, bounded batches."""
 
 from __future__ import annotations
 
@@ -51,31 +51,3 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 <<
         starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(starts, starts[1:]):
             yield batch.slice(start, end - start)
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Smallest reachable id of every node that has an edge.
-
-    ``edges`` has two long columns, in either direction, repeats and loops
-    allowed.  Returns ``node`` and ``component``, one row for each node whose
-    component is not itself.  Large-star and small-star steps alternate until
-    every node points straight at its smallest id; each step is an aggregate
-    and a join, so a node with very many neighbours isn't gathered anywhere.
-    """
-    u, v = edges.columns
-    links = edges.select(F.greatest(u, v).alias("node"), F.least(u, v).alias("component")).where("node > component").distinct()
-    links, before = saved(links, "links"), None
-    while True:
-        after = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "component"))).first()
-        if after == before or not after[0]:
-            return links
-        before = after
-        both = links.union(links.select("component", "node")).toDF("node", "other")
-        lowest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("component"))
-        large = both.join(lowest, "node").where("other > node").select(F.col("other").alias("node"), "component").distinct()
-        lowest = large.groupBy("node").agg(F.min("component").alias("lowest"))
-        small = large.join(lowest, "node").select(F.explode(F.array(
-            F.struct("node", F.col("lowest").alias("component")),
-            F.struct(F.col("component").alias("node"), F.col("lowest").alias("component")),
-        )).alias("link")).select("link.*").where("node > component").distinct()
-        links = saved(small, "links")
