@@ -119,12 +119,10 @@ class Visits:
 
     def own(self) -> DataFrame:
         """Expected visits of each state to itself (state, value)."""
-        size = len(self.core)
-        pairs = self.spark.createDataFrame(
-            [(a, b, float(v)) for a, row in zip(self.core, self.inverse) for b, v in zip(self.core, row)], "leave string, enter string, visits double",
-        ) if size else self.spark.createDataFrame([], "leave string, enter string, visits double")
+        rows = self.spark.createDataFrame(list(zip(self.core, self.inverse.tolist())), "leave string, visits array<double>")
+        places = self.spark.createDataFrame([(c, i) for i, c in enumerate(self.core)], "enter string, place int")
         around = self.back.toDF("state", "leave", "out").join(self.into.toDF("enter", "state", "in"), "state")
-        around = around.join(F.broadcast(pairs), ["leave", "enter"]).select("state", F.expr("out * visits * in").alias("value"))
+        around = around.join(F.broadcast(rows), "leave").join(F.broadcast(places), "enter").select("state", F.expr("out * get(visits, place) * in").alias("value"))
         return total(self._core(np.diagonal(self.inverse)), self.among.where("src = dst").select("src", "w"), around)
 
 
