@@ -1,4 +1,8 @@
-"""License notices in texts: an index of telling words finds candidates, an alignment confirms them."""
+"""License notices in texts: an inverted index finds candidates, an alignment confirms them.
+
+The index lists short notices by their telling words and long ones by winnowed
+runs of three words.
+"""
 
 from __future__ import annotations
 
@@ -86,6 +90,12 @@ for _file in sorted((f for f in files("shoptrail.llm").joinpath("license_texts")
 FREQUENT = frozenset(b"a an and any are as at be by for from have if in is it its may no not of on one or other such that the their this to under use was which will with without work you your".split())
 #: A to Z in lower case, and a blank for all ASCII characters that aren't letters or digits.
 PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+#: Words in a run, and the fewest runs by which a notice can be told from other texts; notices of about 110 words have them.
+RUN, LEAST_RUNS = 3, 8
+#: What a shift by one word costs a chain of runs, in runs.
+SHIFT = 0.05
+#: Keeps templates apart in sorted keys; more than any shift.
+SPAN = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -95,6 +105,21 @@ class Template:
     named: frozenset[int]
     telling: list[int]  #: places of the rarest words
     hits: int  #: how many of those any accepted text has
+    added: int  #: words that may be missing, and be added
+    runs: int  #: winnowed runs that any accepted text has in order, less what its shifts cost; 0 for short notices
+
+
+def run_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of each run of ``RUN`` words."""
+    out = np.zeros(max(0, len(words) - RUN + 1), np.uint64)
+    for i in range(RUN):
+        out = mix(out + words[i:len(out) + i])
+    return out
+
+
+def winnowed(hashes: np.ndarray) -> np.ndarray:
+    """Places of the lower hash of any two neighbours."""
+    return np.unique(np.arange(len(hashes) - 1) + (hashes[1:] < hashes[:-1]))
 
 
 def compiled(notices: Mapping[str, str], named: Mapping[str, str], coverage: float) -> list[Template]:
@@ -103,6 +128,10 @@ def compiled(notices: Mapping[str, str], named: Mapping[str, str], coverage: flo
     An accepted text lacks at most ``missing`` of a notice's words, so it has
     some of any ``missing + 1``, wherever words were changed or added.  Longer
     notices list more of them, to ask for several at once.
+
+    If words are changed at no more than ``missing`` points, the stretches
+    between these hold at least ``runs`` winnowed runs.  Notices with many are
+    found by them, wherever the stretches have moved.
     """
     split = {name: text.encode().translate(PLAIN).split() for name, text in notices.items()}
     counts = Counter(w for words in split.values() for w in set(words))
@@ -112,29 +141,109 @@ def compiled(notices: Mapping[str, str], named: Mapping[str, str], coverage: flo
         missing = len(words) - math.ceil(coverage * len(words))
         rarest = sorted(range(len(words)), key=lambda i: (words[i] in FREQUENT or words[i].isdigit(), counts[words[i]], -len(words[i]), i))
         telling = rarest[:missing + 1 + len(words) // 10]
-        out.append(Template(name, hashes(words), frozenset(hashes(named.get(name, "").encode().split())), telling, max(1, len(telling) - missing)))
+        runs = int((len(words) - (RUN + 1) * missing - RUN) / 2 - SHIFT * missing)
+        out.append(Template(name, hashes(words), frozenset(hashes(named.get(name, "").encode().split())), telling, max(1, len(telling) - missing),
+                            missing, runs if runs >= LEAST_RUNS else 0))
     return out
 
 
-def candidates(words: np.ndarray, index: tuple[np.ndarray, ...], hits: np.ndarray, slack: int) -> list[tuple[int, int]]:
+@dataclass(frozen=True)
+class Index:
+    """Where in which template a hash occurs."""
+
+    known: np.ndarray
+    first: np.ndarray
+    number: np.ndarray
+    owner: np.ndarray
+    place: np.ndarray
+
+    @staticmethod
+    def of(entries: list[tuple[int, int, int]]) -> Index:
+        """From rows of hash, template and place."""
+        rows = np.array(entries, np.uint64).reshape(-1, 3)
+        rows = rows[np.argsort(rows[:, 0], kind="stable")]
+        return Index(*np.unique(rows[:, 0], return_index=True, return_counts=True), *rows[:, 1:].T.astype(np.int64))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places in ``hashes`` with the template and place of each entry they match."""
+        at = np.searchsorted(self.known, hashes)
+        where = np.flatnonzero(np.append(self.known, 0)[at] == hashes)
+        where = where[at[where] < len(self.known)]
+        at = at[where]
+        repeats = self.number[at]
+        entry = np.repeat(self.first[at] - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())
+        return np.repeat(where, repeats), self.owner[entry], self.place[entry]
+
+
+def candidates(words: np.ndarray, index: Index, hits: np.ndarray, slack: int) -> list[tuple[int, int]]:
     """Template and start of the places with enough telling words within ``slack`` of each other's shift, those with most words in line first."""
-    known, first, number, owner, place = index
-    at = np.searchsorted(known, words)
-    at[at == len(known)] = 0
-    where = np.flatnonzero(known[at] == words)
+    where, owner, place = index.find(words)
     if not len(where):
         return []
-    at = at[where]
-    repeats = number[at]
-    entry = np.repeat(first[at] - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())
-    span = 1 << 40  # more than any shift
-    keys, lines = np.unique(owner[entry] * span + span // 2 + np.repeat(where, repeats) - place[entry], return_counts=True)
+    keys, lines = np.unique(owner * SPAN + SPAN // 2 + where - place, return_counts=True)
     sums = np.concatenate([[0], np.cumsum(lines)])
     near = sums[np.searchsorted(keys, keys + slack, "right")] - sums[np.searchsorted(keys, keys - slack)]
-    enough = near >= hits[keys // span]
+    enough = near >= hits[keys // SPAN]
     keys, lines = keys[enough], lines[enough]
     keys = keys[np.lexsort((keys, -lines))]
-    return list(zip((keys // span).tolist(), (keys % span - span // 2).tolist()))
+    return list(zip((keys // SPAN).tolist(), (keys % SPAN - SPAN // 2).tolist()))
+
+
+#: Place in the template, place in the text and length of words that are the same in both.
+Stretch = tuple[int, int, int]
+
+
+def chains(words: np.ndarray, index: Index, templates: list[Template]) -> Iterator[tuple[int, list[Stretch]]]:
+    """Long templates that may be in the text, each with stretches of equal words that are in the same order in both."""
+    where, owner, place = index.find(run_hashes(words))
+    if not len(where):
+        return
+    runs = np.array([t.runs for t in templates])
+    reach = np.array([len(t.words) + t.added for t in templates])
+    keys = np.unique(owner * SPAN + where)
+    end = np.arange(len(keys)) + runs[keys // SPAN]
+    dense = np.flatnonzero(end <= len(keys))
+    dense = dense[keys[end[dense] - 1] - keys[dense] <= reach[keys[dense] // SPAN]]
+    if not len(dense):
+        return
+    inside = np.cumsum(np.bincount(dense, minlength=len(keys) + 1) - np.bincount(end[dense], minlength=len(keys) + 1))[:-1] > 0
+    near = inside[np.searchsorted(keys, owner * SPAN + where)]
+    for k in np.unique(owner[near]).tolist():
+        mine = near & (owner == k)
+        for chain in ordered_stretches(where[mine], place[mine], int(reach[k]), int(runs[k])):
+            yield k, chain
+
+
+def ordered_stretches(where: np.ndarray, place: np.ndarray, reach: int, least: int) -> Iterator[list[Stretch]]:
+    """The best chains of matching runs, each with ``least`` runs at least after the cost of its shifts."""
+    order = np.lexsort((where, where - place))
+    where, shift = where[order], (where - place)[order]
+    cuts = np.flatnonzero((np.diff(shift) != 0) | (np.diff(where) > RUN)) + 1
+    starts, ends = np.append(0, cuts), np.append(cuts, len(where))
+    order = np.argsort(where[starts], kind="stable")
+    starts, ends = starts[order], ends[order]
+    first, last, shift, score = where[starts], where[ends - 1] + RUN, shift[starts], (ends - starts).astype(float)
+    before = np.full(len(first), -1)
+    # A stretch is no longer than the template, so what could come before one begins within twice the reach.
+    lows = np.searchsorted(first, first - 2 * reach).tolist()
+    for i, low in enumerate(lows):
+        moved = shift[low:i] - shift[i]
+        fits = (last[low:i] < last[i]) & (first[low:i] - moved < first[i]) & (last[low:i] - moved < last[i])
+        gains = np.where(fits, score[low:i] - SHIFT * np.abs(moved), 0)
+        if len(gains) and gains.max() > 0:
+            before[i] = low + gains.argmax()
+            score[i] += gains.max()
+    free = np.ones(len(first), bool)
+    for end in np.argsort(-score, kind="stable").tolist():
+        if score[end] < least:
+            return
+        chain, i = [], end
+        while i >= 0 and free[i]:
+            free[i] = False
+            chain.append((int(first[i] - shift[i]), int(first[i]), int(last[i] - first[i])))
+            i = int(before[i])
+        if chain and score[end] - (score[i] if i >= 0 else 0) >= least:
+            yield chain[::-1]
 
 
 @dataclass(frozen=True)
@@ -163,23 +272,50 @@ def align(template: list[int], text: list[int], start: int, slack: int) -> Align
     return Alignment(n, -first, last)
 
 
+def align_along(template: list[int], text: np.ndarray, chain: list[Stretch], slack: int) -> Alignment:
+    """Words of the template found in order in the text: those of the chain, and between its stretches those in a band ``slack`` wider than the shift."""
+    at, there = 0, max(0, chain[0][1] - chain[0][0] - slack)
+    place, start, size = chain[-1]
+    end = min(len(text), start + len(template) - place + slack)
+    matched, places = 0, []
+    for place, start, size in [*chain, (len(template), end, 0)]:
+        known = max(0, at - place, there - start)  # words of the stretch that the last one has taken
+        if known and known >= size:
+            continue
+        part, other = template[at:place + known], text[there:start + known].tolist()
+        if part and other:
+            a = align(part, other, 0, slack + abs(len(part) - len(other)))
+            if a.matched:
+                matched += a.matched
+                places += [there + a.first, there + a.last]
+        if size:
+            matched += size - known
+            places += [start + known, start + size - 1]
+        at, there = place + size, start + size
+    return Alignment(matched, places[0], places[-1])
+
+
 def find_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None, coverage: float = 0.8, slack: int = 4) -> DataFrame:
     """Where texts hold license notices, word for word or nearly so.
 
     ``docs`` needs doc_id (long) and text; other columns are ignored, and null
     or empty texts have no rows.  ``notices`` maps names to wordings (by
-    default ``NOTICES``).  Case, punctuation and white
-    space don't matter, and up to ``slack`` words may be missing or added
-    around any point.  Returns doc_id, license, coverage (share of the notice's
-    words that are there), matched_words, span_start and span_end (bytes of the
-    UTF-8 text).  Where notices overlap, the one with most words is reported.
+    default ``NOTICES``).  Case, punctuation and white space don't matter.  In
+    short notices, up to ``slack`` words may be missing or added around any
+    point.  In those of about 110 words or more, missing and added words may
+    each add up to the share that ``coverage`` leaves.
+
+    Returns doc_id, license, coverage (share of the notice's words that are
+    there), matched_words, span_start and span_end (bytes of the UTF-8 text).
+    Where notices overlap, the one with most words there, less those missing,
+    is reported.
     """
     templates = [t for t in compiled(NOTICES if notices is None else notices, NAMED if notices is None else {}, coverage) if t.words]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = np.array([(t.words[i], k, i) for k, t in enumerate(templates) for i in t.telling], np.uint64).reshape(-1, 3)
-        entries = entries[np.argsort(entries[:, 0], kind="stable")]
-        index = (*np.unique(entries[:, 0], return_index=True, return_counts=True), *entries[:, 1:].T.astype(np.int64))
+        telling = Index.of([(t.words[i], k, i) for k, t in enumerate(templates) if not t.runs for i in t.telling])
+        hashes = [run_hashes(np.array(t.words, np.uint64)) if t.runs else None for t in templates]
+        runs = Index.of([(int(h[i]), k, int(i)) for k, h in enumerate(hashes) if h is not None for i in winnowed(h)])
         hits = np.array([t.hits for t in templates])
         for b in pieces(batches, "text"):
             rows = []
@@ -188,7 +324,7 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None, cov
                 if not len(words) or not templates:
                     continue
                 found, done = [], set()
-                for k, start in candidates(words, index, hits, slack):
+                for k, start in candidates(words, telling, hits, slack):
                     if (k, start) in done:
                         continue
                     template, low = templates[k], max(0, start - slack)
@@ -197,9 +333,13 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None, cov
                     if a.matched >= coverage * len(template.words) and a.matched and template.named <= set(part[a.first:a.last + 1]):
                         if a.matched == len(template.words):
                             done.update((k, start + d) for d in range(-slack, slack + 1))
-                        found.append((a.matched, -(low + a.first), low + a.last, template.name, a.matched / len(template.words)))
+                        found.append((2 * a.matched - len(template.words), a.matched, -(low + a.first), low + a.last, template.name, a.matched / len(template.words)))
+                for k, chain in chains(words, runs, templates):
+                    template, a = templates[k], align_along(templates[k].words, words, chain, slack)
+                    if a.matched >= coverage * len(template.words) and template.named <= set(words[a.first:a.last + 1].tolist()):
+                        found.append((2 * a.matched - len(template.words), a.matched, -a.first, a.last, template.name, a.matched / len(template.words)))
                 taken: list[tuple[int, int]] = []
-                for matched, first, last, name, share in sorted(found, reverse=True):
+                for _, matched, first, last, name, share in sorted(found, reverse=True):
                     if all(last < x or -first > y for x, y in taken):
                         taken.append((-first, last))
                         rows.append((doc_id, name, share, matched, int(starts[-first]), int(ends[last])))

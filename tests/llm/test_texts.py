@@ -82,6 +82,32 @@ def test_short_license_notices_with_changed_words(spark):
     assert [(r.license, r.coverage, r.span_start, r.span_end) for r in rows] == [("own", 0.8, 6, 15)]
 
 
+def test_long_license_texts_with_words_added_missing_and_changed(spark):
+    """Changes may add up along a text, and copies in a row are told apart."""
+    rng = random.Random(2)
+
+    def changed(words, one_in):
+        out = []
+        for w in words:
+            how = rng.randrange(3 * one_in)
+            out += {0: [], 1: [w, "blue"], 2: ["green"]}.get(how, [w])
+        return out
+
+    names = ["GPL-2.0-text", "MPL-2.0-text", "Apache-2.0-text", "GPL-3.0-text", "MIT-full-text"]
+    added = [" ".join(w + " blue" * (i % 100 == 50) for i, w in enumerate(NOTICES[k].split())) for k in names]
+    mixed = [" ".join(changed(NOTICES[k].split(), 12)) for k in names]
+    fifth = [" ".join("x" if i % 6 == 3 else w for i, w in enumerate(NOTICES[k].split())) for k in names]
+    half = [" ".join(NOTICES[k].split()[:len(NOTICES[k].split()) // 2]) for k in names]
+    texts = [f"Some code {t} more code" for t in added + mixed + fifth + half] + [" and ".join(mixed)]
+    rows = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    long = {(r.doc_id, r.license): r for r in rows if r.license in names}
+    assert sorted(long) == sorted([(i, names[i % 5]) for i in range(15)] + [(20, k) for k in names])
+    for (i, name), r in long.items():
+        assert r.coverage == 1 if i < 5 else 0.8 <= r.coverage < 1
+        if i < 5:
+            assert texts[i].encode()[r.span_start:r.span_end].decode().split()[:2] == NOTICES[name].split()[:2]
+
+
 def test_page_texts(spark):
     page = lambda i: f"""<html><head><title>T{i}</title><style>p{{}}</style></head><body><div class="x1">Our shop &amp; more</div><nav><a href="/{i}">Menu {i}</a></nav>
         <div id="c7"><h1>Head {i}</h1><p>One&nbsp;<b>t</b>wo {i}<p>Three {i}<br>four<script>var a = "</p>";</script></div><div class="comments">I agree {i}</div><footer>End {i}</footer></body></html>"""
