@@ -148,24 +148,55 @@ class Block:
         return self.ids[(100 * common >= percent * (self.sizes + len(hashes) - common)) & (self.components != component)]
 
 
+def telling_shingles(placed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, loose and those shingles of which two similar texts of different components share one at least.
+
+    Similar texts have at least ``percent`` of either's shingles in common, so
+    they meet in the others and one more, in any order that holds for the whole
+    group.  Shingles that only one component has come first and are left out
+    here; the rarest of the others follow.  The wording of a template, which
+    the whole group has, comes last.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in pieces(batches, "text"):
+            for i, loose, component, text in zip(*(c.to_pylist() for c in b.columns)):
+                own = shingles(text, words)
+                ids = [pa.array(np.full(len(own), x, np.int64)) for x in (i, loose, component, len(own))]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(own.view(np.int64))], names=["doc_id", "loose", "component", "size", "shingle"])
+
+    listed = placed.join(texts, "doc_id").select("doc_id", "loose", "component", "text")
+    listed = saved(listed.mapInArrow(run, "doc_id long, loose long, component long, size long, shingle long"), "shingles")
+    mixed = listed.groupBy("loose", "shingle").agg(F.count("*").alias("texts"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    whole = Window.partitionBy("doc_id")
+    ranked = listed.join(mixed, ["loose", "shingle"]).select(
+        "doc_id", "loose", "shingle", "size", F.row_number().over(whole.orderBy("texts", "shingle")).alias("place"), F.count("*").over(whole).alias("shared"))
+    return ranked.where(f"place <= shared - (size * {percent} + 99) div 100 + 1").select("doc_id", "loose", "shingle")
+
+
 def links_within(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between different components of the same loose group.
 
     ``groups`` has doc_id, loose and component.  Each group is dealt into
     blocks of about ``BLOCK`` texts.  Texts outside the group's largest
-    component are compared with every block, so each pair of components is
-    covered and the largest one, which holds most of a big group of copies,
-    is never compared with itself.
+    component visit every block that holds a text with one of their telling
+    shingles.  So each pair of components is covered, the largest one, which
+    holds most of a big group of copies, is never compared with itself, and
+    texts that share no more than a template don't meet.
     """
     sizes = groups.groupBy("loose", "component").agg(F.count("*").alias("texts"))
     mixed = sizes.groupBy("loose").agg(
         F.max_by("component", F.struct("texts", "component")).alias("largest"), F.ceil(F.sum("texts") / BLOCK).alias("blocks"), F.count("*").alias("components"),
     ).where("components > 1")
-    rows = groups.join(mixed, "loose").join(texts, "doc_id").withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
-    dealt = rows.select("loose", "doc_id", "component", "text", F.explode(F.expr("""
-        if(component = largest, array(struct(own as block, 0 as visits)),
-           concat(array(struct(own as block, 0 as visits)), transform(sequence(0L, blocks - 1), b -> struct(b as block, 1 as visits))))
-    """)).alias("to")).select("loose", "to.*", "doc_id", "component", "text")
+    placed = saved(groups.join(broadcast_if_small(saved(mixed, "mixed")), "loose").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)")), "placed")
+    telling = saved(telling_shingles(placed.where("blocks > 1"), texts, words, percent), "telling")
+    holders = telling.join(placed.select("doc_id", "block"), "doc_id").select("loose", "shingle", "block").distinct()
+    guests = placed.where("component <> largest")
+    called = telling.join(guests.select("doc_id"), "doc_id", "left_semi").join(holders, ["loose", "shingle"]).select("doc_id", "block").distinct()
+    visits = guests.where("blocks = 1").select("doc_id", "block").union(called)
+    columns = ["loose", "block", "visits", "doc_id", "component"]
+    dealt = placed.withColumn("visits", F.lit(0)).select(columns).union(
+        guests.drop("block").join(visits, "doc_id").withColumn("visits", F.lit(1)).select(columns)).join(texts, "doc_id").select(*columns, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, members, block = None, [], None

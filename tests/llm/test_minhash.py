@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoptrail.llm.minhash import near_duplicates
+from shoptrail.llm.minhash import links_within, near_duplicates, telling_shingles
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -54,5 +55,26 @@ def test_groups_equal_brute_force(spark, words):
     assert {tuple(r) for r in near_duplicates(docs, words=words).collect()} == expected(rows, words)
 
 
+def test_large_groups_equal_brute_force(spark, monkeypatch):
+    """With small blocks, texts visit only those that hold one of their telling runs."""
+    monkeypatch.setattr("shoptrail.llm.minhash.BLOCK", 4)
+    rows = made_up_texts()
+    assert {tuple(r) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2).collect()} == expected(rows, 2)
+
+
+def test_texts_with_a_shared_template_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.llm.minhash.BLOCK", 4)
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    template = [word() for _ in range(60)]
+    rows = [(i, i, " ".join(template + [word() for _ in range(20)])) for i in range(40)]
+    rows.append((40, 40, rows[7][2] + " end"))
+    placed = spark.createDataFrame([(i, 0, i) for i, _, _ in rows], "doc_id long, loose long, component long")
+    texts = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, text string")
+    telling = telling_shingles(placed, texts, 2, 80).groupBy("shingle").agg(F.collect_set("doc_id").alias("ids")).where("size(ids) > 1").collect()
+    assert telling and {tuple(sorted(r.ids)) for r in telling} == {(7, 40)}
+    assert {tuple(sorted(r)) for r in links_within(placed, texts, 2, 80).collect()} == {(7, 40)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
