@@ -36,7 +36,8 @@ class Codebooks:
         centres = self.halves[half]
         far = (x * x).sum(axis=1)[:, None] - 2 * x @ centres.T + (centres * centres).sum(axis=1)
         own = far.argmin(axis=1)
-        apart = ((centres[own][:, None] - centres[None]) ** 2).sum(axis=2)
+        codes, which = np.unique(own, return_inverse=True)
+        apart = np.stack([((centres - centres[c]) ** 2).sum(axis=1) for c in codes])[which]
         return own, np.divide((far - far.min(axis=1)[:, None]) ** 2, 4 * apart, out=np.zeros_like(far), where=apart > 0)
 
     def cells(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,6 +46,25 @@ class Codebooks:
         (a, to_a), (b, to_b) = self.moves(x[:, :cut], 0), self.moves(x[:, cut:], 1)
         return a, b, to_a, to_b
 
+    def visited(self, to_a: np.ndarray, to_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows with both codes of every cell they visit.
+
+        Each code of the first half is paired with those of the second from
+        near to far, and ends its sequence where both moves add up to more than
+        the reach.  So the work grows with the cells visited, not with the grid.
+        """
+        order = np.argsort(to_b, axis=1, kind="stable")
+        row, a = np.nonzero(to_a <= self.reach)
+        found = []
+        for b in order.T:
+            on = to_a[row, a] + to_b[row, b[row]] <= self.reach
+            row, a = row[on], a[on]
+            if not len(row):
+                break
+            found.append((row, a, b[row]))
+        row, a, b = (np.concatenate(c) for c in zip(*found))
+        return row, a, b
+
 
 def centres(x: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
     """k-means centres; one that loses all its rows keeps its place."""
@@ -91,7 +111,7 @@ def links_of_length(classes: DataFrame, length: int, threshold: float, recall: f
                 b = big.slice(start, 1024)
                 x, norms = unit(b.column("embedding"), length)
                 a, c, to_a, to_c = books.cells(x / norms[:, None])
-                row, to, other = np.nonzero(to_a[:, :, None] + to_c[:, None, :] <= books.reach)
+                row, to, other = books.visited(to_a, to_c)
                 home = (to == a[row]) & (other == c[row])
                 width = len(books.halves[1])
                 yield pa.RecordBatch.from_arrays([*b.take(pa.array(row)).columns, pa.array(to * width + other), pa.array(home)], names=[*b.schema.names, "cell", "home"])

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shoptrail.llm.neighbours import near_duplicate_vectors
+from shoptrail.llm.neighbours import near_duplicate_vectors, train
 from shoptrail.llm.topk import top_k
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
@@ -47,6 +47,31 @@ def test_near_duplicates(spark, rows):
     assert got == {(i, counts[i], lowest[i], lowest[i] == i) for i in lowest}
 
 
+def test_cells_visited_are_all_within_reach():
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((2000, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    books = train(x, 20, 0.98, 0.999)
+    a, b, to_a, to_b = books.cells(x)
+    got = set(zip(*(c.tolist() for c in books.visited(to_a, to_b))))
+    assert got == set(zip(*(c.tolist() for c in np.nonzero(to_a[:, :, None] + to_b[:, None, :] <= books.reach))))
+    assert set(zip(range(2000), a.tolist(), b.tolist())) <= got and len(got) < 2000 * 400 / 2
+
+
+def test_recall_of_links_just_above_the_threshold(spark):
+    """Made-up vectors, each with one neighbour at a cosine between 0.98 and 0.985."""
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((4000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = rng.standard_normal(x.shape)
+    aside -= (aside * x).sum(axis=1)[:, None] * x
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    cosine = rng.uniform(0.9801, 0.985, (len(x), 1))
+    both = np.concatenate([x, cosine * x + np.sqrt(1 - cosine**2) * aside]).astype(np.float32)
+    rows = near_duplicate_vectors(spark.createDataFrame([(i, v, 1, "") for i, v in enumerate(both.tolist())], SCHEMA)).collect()
+    assert sum(r.component_id == r.vec_id - len(x) for r in rows) >= 0.99 * len(x)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert top_k(none, none).collect() == near_duplicate_vectors(none).collect() == []
