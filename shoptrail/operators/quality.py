@@ -28,8 +28,11 @@ def table_violations(df: DataFrame, contract: TableContract, max_length: int = 5
         n=len(stack), items=", ".join(f"{r}, '{c}', {v}" for r, c, v in stack)
     )
     per_column = counts.selectExpr(expr)
+    # Dealt by the whole key: a join by session would leave a hot session's rows in one task.
     duplicated = (
-        df.groupBy(*contract.key)
+        df.select(*contract.key)
+        .repartition(*contract.key)
+        .groupBy(*contract.key)
         .count()
         .where(F.col("count") > 1)
         .agg(F.count(F.lit(1)).alias("violations"))

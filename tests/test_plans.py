@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import behaviour, reports
+from shoptrail.operators import behaviour, journeys, quality, reports
 from shoptrail.plans import queries
+from shoptrail.schemas import USER_TOTAL_JOURNEY
 
 CORE = [
     "clean_page_views", "clean_purchases", "session_journeys", "first_touch", "time_to_purchase", "last_touch",
@@ -94,3 +95,10 @@ def test_funnel_gathers_views_by_hour(spark, shuffled_joins, one_hot_session):
     lines = plan(behaviour.ordered_page_funnel(spark, one_hot_session[0])).splitlines()
     gathered = [line for line in lines if "Exchange hashpartitioning" in line]
     assert [line.split("hashpartitioning(")[1].split(")")[0].count("#") for line in gathered] == [2, 3]
+
+
+def test_repeated_keys_are_counted_by_the_whole_key(spark, shuffled_joins, one_hot_session):
+    """The journeys of a hot session don't stay where the join by session put them."""
+    found = quality.table_violations(journeys.session_journeys(*one_hot_session), USER_TOTAL_JOURNEY)
+    assert re.search(r"hashpartitioning\(.*browse_timestamp#\d+, \d+\), REPARTITION_BY_COL", plan(found))
+    assert {(r.rule, r.violations) for r in found.collect() if r.violations} == {("primary_key", 2000)}
