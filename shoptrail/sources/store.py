@@ -154,11 +154,14 @@ class TableStore:
         """Write one table's rows for ``run_id``; rewriting the same run replaces them.
 
         Rows for which ``rejected`` holds are set apart.  A part with very many
-        rows is written by several tasks.
+        rows is written by several tasks.  With a single part there is nothing
+        to gather, so the rows are written where they are.
         """
         kind = F.lit(ROWS) if rejected is None else F.when(rejected, REJECTS).otherwise(ROWS)
-        part = self.part_of("user_id") if "user_id" in df.columns else F.lit(0)
-        placed = df.withColumns({"kind": kind, "part": F.coalesce(part, F.lit(0))}).hint("rebalance", "kind", "part")
+        part = self.part_of("user_id") if "user_id" in df.columns and self.parts > 1 else F.lit(0)
+        placed = df.withColumns({"kind": kind, "part": F.coalesce(part, F.lit(0))})
+        if self.parts > 1:
+            placed = placed.hint("rebalance", "kind", "part")
         placed.write.mode("overwrite").partitionBy("kind", "part").parquet(f"{self.root}/{name}/run={run_id}")
 
     def _written(self, name: str, run_id: str) -> dict[str, list[str]]:
@@ -166,14 +169,19 @@ class TableStore:
         folder = f"{self.root}/{name}/run={run_id}"
         return {k: [n.removeprefix("part=") for n in list_names(self.spark, f"{folder}/kind={k}") if n.startswith("part=")] for k in (ROWS, REJECTS)}
 
-    def advance(self, base: Manifest, run_id: str, schemas: dict[str, StructType], mode: str, parts: Iterable[int] = ()) -> Manifest:
-        """The manifest after ``run_id``: it replaces each table (``overwrite``) or its ``parts`` (``merge``), or adds to it (``append``)."""
+    def advance(self, base: Manifest, run_id: str, schemas: dict[str, StructType], mode: str, parts: Iterable[int] = (), runs: Callable[[str], bool] = lambda run: True) -> Manifest:
+        """The manifest after ``run_id``: it replaces each table (``overwrite``) or its ``parts`` (``merge``), or adds to it (``append``).
+
+        A merge replaces only what ``runs`` wrote of the parts, by default all.
+        """
         tables, gone = dict(base.tables), {str(p) for p in parts}
         for name, schema in schemas.items():
             old, written = tables.get(name, {}), self._written(name, run_id)
             tables[name] = {"schema": schema.json()}
             for kind in (ROWS, REJECTS):
-                listed = {} if mode == "overwrite" else {p: [r for r in runs if r != run_id] for p, runs in old.get(kind, {}).items() if p not in gone}
+                before = {} if mode == "overwrite" else old.get(kind, {})
+                left = {p: [r for r in ran if r != run_id and not (p in gone and runs(r))] for p, ran in before.items()}
+                listed = {p: ran for p, ran in left.items() if ran}
                 for p in written[kind]:
                     listed[p] = [*listed.get(p, []), run_id]
                 tables[name][kind] = listed
@@ -191,19 +199,23 @@ class TableStore:
         self.commit(self.advance(base, run_id, {name: df.schema}, "overwrite"))
         return self.load_table(name)
 
-    def merge(self, name: str, new: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+    def merge(self, name: str, new: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None, last: int | None = None) -> None:
         """Merge new rows into the parts of a table that hold their users.
 
         ``combine`` makes the rows to store from the stored and the new rows
         together.  With a ``batch_id``, a batch that was merged before changes
-        nothing.
+        nothing.  With ``last``, the new rows are merged only with those of so many
+        last merges, and who reads the table combines the rest.
         """
         base = self.manifest()
         if batch_id is not None and base.batches.get(name, -1) >= batch_id:
             return
-        parts = [r.part for r in new.select(self.part_of("user_id").alias("part")).distinct().collect()]
+        parts = [r.part for r in new.select(self.part_of("user_id").alias("part")).distinct().collect()] if self.parts > 1 else [0]
         run_id = f"{base.sequence + 1}-{uuid.uuid4().hex[:8]}"
-        known = self.read(base, name, ROWS, parts).select(*new.columns) if name in base.tables else new.limit(0)
-        self.write_run(name, run_id, combine(known.unionByName(new)))
-        m = self.advance(base, run_id, {name: new.schema}, "merge", parts)
+        merged = lambda run: last is None or int(run.split("-")[0]) >= base.sequence + 1 - last
+        rows = new
+        if last != 0 and name in base.tables:
+            rows = self.read(base, name, ROWS, parts, merged).select(*new.columns).unionByName(new)
+        self.write_run(name, run_id, combine(rows))
+        m = self.advance(base, run_id, {name: new.schema}, "merge", parts, merged)
         self.commit(m if batch_id is None else replace(m, batches=base.batches | {name: batch_id}))

@@ -4,7 +4,7 @@ The logs are read as streams of appended files.  Validation is stateless.  Each
 micro-batch's valid rows are then merged by key into a stored table that keeps
 the smallest payload of each event.  No row is dropped for arriving late,
 however late, and the streams hold no state: what is known so far is in the
-table, of which a batch reads and rewrites only the parts with its own users.
+table.
 
 Session-level facts (first view, last view, earliest purchase) are merged over
 both logs in the same way, so time to purchase stays current as either log
@@ -50,12 +50,17 @@ SESSION_STATE_SCHEMA = _struct(
 
 
 def raw_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of raw log rows from Parquet files appearing under ``path`` (a folder or glob)."""
+    """A stream of raw log rows from Parquet files appearing under ``path`` (a folder or glob).
+
+    A micro-batch takes up to so many files or bytes; give one limit at most.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
 
 
@@ -126,11 +131,11 @@ def start_session_state(
 
 
 def read_clean_page_views(spark: SparkSession, sink: str) -> DataFrame:
-    return read_merged(spark, sink, CLEAN_VIEW_SCHEMA)
+    return read_merged(spark, sink, CLEAN_VIEW_SCHEMA, cleaning.dedupe_views)
 
 
 def read_clean_purchases(spark: SparkSession, sink: str) -> DataFrame:
-    return read_merged(spark, sink, CLEAN_PURCHASE_SCHEMA)
+    return read_merged(spark, sink, CLEAN_PURCHASE_SCHEMA, cleaning.dedupe_purchases)
 
 
 def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
@@ -138,4 +143,4 @@ def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_session_state(spark: SparkSession, sink: str) -> DataFrame:
-    return read_merged(spark, sink, SESSION_STATE_SCHEMA)
+    return read_merged(spark, sink, SESSION_STATE_SCHEMA, merge_session_facts)

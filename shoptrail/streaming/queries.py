@@ -2,7 +2,7 @@
 
 Each function runs its continuous jobs over the log files in
 ``data_folder`` until every file present has been consumed (an
-``availableNow`` trigger, one file per micro-batch), then returns the
+``availableNow`` trigger, in micro-batches of bounded size), then returns the
 current result read from the sinks.  In production the same jobs run with a
 processing-time trigger and the readers are called whenever a report is
 needed.  Sinks and checkpoints live under the session's shared checkpoint
@@ -19,7 +19,8 @@ from shoptrail.plans.scratch import scratch_folder
 from shoptrail.schemas import JOURNEY_COLUMNS, KEY, RAW_PAGE_VIEWS, RAW_PURCHASES
 from shoptrail.streaming import jobs
 
-FILES_PER_TRIGGER = 1
+# A micro-batch has a fixed cost, so it takes many small files at once.
+BYTES_PER_TRIGGER = 256 * 1024 * 1024
 
 
 def log_glob(folder: str, *names: str) -> str:
@@ -33,11 +34,11 @@ def _paths(spark: SparkSession, name: str) -> jobs.StreamPaths:
 
 
 def _views_stream(spark: SparkSession, folder: str, *names: str) -> DataFrame:
-    return jobs.raw_stream(spark, log_glob(folder, *(names or ("page_views",))), RAW_PAGE_VIEWS, FILES_PER_TRIGGER)
+    return jobs.raw_stream(spark, log_glob(folder, *(names or ("page_views",))), RAW_PAGE_VIEWS, max_bytes_per_trigger=BYTES_PER_TRIGGER)
 
 
 def _purchases_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.raw_stream(spark, log_glob(folder, "purchases"), RAW_PURCHASES, FILES_PER_TRIGGER)
+    return jobs.raw_stream(spark, log_glob(folder, "purchases"), RAW_PURCHASES, max_bytes_per_trigger=BYTES_PER_TRIGGER)
 
 
 def _run(query) -> None:

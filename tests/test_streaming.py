@@ -74,3 +74,18 @@ def test_a_replayed_batch_is_skipped(spark):
     sink(rows("PAGE4"), 1)
     sink(rows("PAGE1"), 1)
     assert [r.page for r in jobs.read_clean_page_views(spark, path).collect()] == ["PAGE4"]
+
+
+def test_a_long_stream_does_not_rewrite_its_table_for_each_batch(spark):
+    path = scratch_folder(spark, "sink")
+    sink = MergeSink(path, cleaning.dedupe_views)
+    for n in range(17):
+        batch = spark.range(2).selectExpr(
+            "'U1' as user_id", "'S1' as session_id", f"timestamp_ntz'2022-06-01' + make_dt_interval(0, 0, 0, {n} + id) as browse_timestamp", f"'PAGE{9 - n % 9}' as page"
+        )
+        sink(batch, n)
+    got = {r.browse_timestamp.second: r.page for r in jobs.read_clean_page_views(spark, path).collect()}
+    page = lambda n: f"PAGE{9 - n % 9}"
+    assert got == {s: min(page(n) for n in (s - 1, s) if 0 <= n < 17) for s in range(18)}
+    # Each row once with its batch, and once more when 8 batches are merged.
+    assert spark.read.parquet(f"{path}/merged").count() <= 2 * 2 * 17
