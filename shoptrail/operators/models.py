@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.expressions import seconds_between
 from shoptrail.operators.cleaning import page_label_number
-from shoptrail.plans.scratch import checkpoint_dir
+from shoptrail.plans.scratch import checkpoint_dir, stored
 from shoptrail.schemas import KEY
 
 PAGE_NUMBERS = range(1, 11)
@@ -101,7 +101,8 @@ def session_clusters(views: DataFrame, purchases: DataFrame, k: int = 6, seed: i
     and whether it bought, so segments can be profiled by conversion.
     """
     buyers = purchases.select(*KEY).distinct().withColumn("purchased", F.lit(True))
-    data = session_features(views).na.fill(0.0, subset=FEATURES)
+    # Training reads the features many times over.
+    data = stored(session_features(views).na.fill(0.0, subset=FEATURES), "features")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),

@@ -102,3 +102,8 @@ def test_repeated_keys_are_counted_by_the_whole_key(spark, shuffled_joins, one_h
     found = quality.table_violations(journeys.session_journeys(*one_hot_session), USER_TOTAL_JOURNEY)
     assert re.search(r"hashpartitioning\(.*browse_timestamp#\d+, \d+\), REPARTITION_BY_COL", plan(found))
     assert {(r.rule, r.violations) for r in found.collect() if r.violations} == {("primary_key", 2000)}
+
+
+def test_segments_are_learned_from_stored_features(spark, small):
+    """Training reads its input many times, so the views aren't cleaned again for each."""
+    assert not any("page_views.parquet" in f for f in queries.session_clusters(spark, small).inputFiles())
