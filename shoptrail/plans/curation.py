@@ -2,8 +2,8 @@
 
 ``curate_journey_tables`` is safe to stop at any point and to start again:
 
-* all six tables are built and checked against their contracts before the
-  first write;
+* all six tables are built, each once, into intermediate files and checked
+  against their contracts before the first write to the store;
 * a run's identity is derived from its inputs, its mode and the store's
   current commit, so a restart after a stop is the *same* run and rewrites
   its own folders instead of adding to them;
@@ -19,13 +19,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Collection
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.rules import DEFAULT_RULES, CleaningRules
 from shoptrail.operators import cleaning, journeys
 from shoptrail.operators.quality import contract_violations
+from shoptrail.plans.scratch import stored
 from shoptrail.schemas import KEY, WRITE_CONTRACTS, TableContract
 from shoptrail.sources.store import REJECTS, ROWS, TableStore
 
@@ -34,21 +34,31 @@ TABLE_ORDER = [c.name for c in WRITE_CONTRACTS]
 
 
 def build_curated_tables(
-    views: DataFrame, purchases: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    views: DataFrame, purchases: DataFrame, rules: CleaningRules = DEFAULT_RULES,
+    keep: Callable[[DataFrame], DataFrame] = lambda table: table,
 ) -> dict[str, DataFrame]:
-    """The six curated tables from clean views and clean purchases."""
-    first = journeys.first_touch(views, purchases)
-    durations = journeys.time_to_purchase(first, rules)
+    """The six curated tables from clean views and clean purchases.
+
+    ``keep`` may store a table; those made from it then read what was stored.
+    """
+    views = keep(views)
+    first = keep(journeys.first_touch(views, purchases))
+    durations = keep(journeys.time_to_purchase(first, rules))
     return {
         "user_browsing": views,
-        "user_transactions": journeys.unattributed_purchases(purchases, durations),
-        "user_total_journey": journeys.session_journeys(views, purchases),
+        "user_transactions": keep(journeys.unattributed_purchases(purchases, durations)),
+        "user_total_journey": keep(journeys.session_journeys(views, purchases)),
         "user_journey_to_buy_visited": first,
         "time_spend_per_ses": durations,
-        "end_transactions": journeys.last_touch(views, purchases, rules),
+        "end_transactions": keep(journeys.last_touch(views, purchases, rules)),
     }
 
 
+def build_curated_tables_once(store: TableStore, views: DataFrame, purchases: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """The six curated tables in intermediate files, gathered as ``store`` keeps them, for jobs that read them several times."""
+    return build_curated_tables(views, stored(purchases, "purchases"), rules, lambda table: stored(store.gathered(table), "table"))
+
+
 def too_long(contract: TableContract, max_length: int):
     cond = F.lit(False)
     for c in contract.string_columns:
@@ -105,18 +115,19 @@ def run_identity(inputs: str, mode: str, base_sequence: int) -> str:
 
 def publish(
     spark: SparkSession,
-    tables: dict[str, DataFrame],
+    views: DataFrame,
+    purchases: DataFrame,
     store_root: str,
     mode: str = "overwrite",
     inputs: str = "",
-    max_length: int = 50,
+    rules: CleaningRules = DEFAULT_RULES,
     on_table_written: Callable[[str], None] | None = None,
     parts: Collection[int] = (),
 ) -> DataFrame:
-    """Check and write the six tables to a store folder; returns rows written and rejected.
+    """Build the six tables from clean logs, check them and write them to a store folder; returns rows written and rejected.
 
     ``overwrite`` replaces the stored tables, ``append`` adds to them, and
-    ``merge`` replaces only the given ``parts``, of which ``tables`` holds the
+    ``merge`` replaces only the given ``parts``, of which the logs hold the
     rows; the counts are then those of the whole tables.  ``on_table_written``
     is called after each table's files are written (before the commit), for
     progress reporting.
@@ -126,12 +137,14 @@ def publish(
     store = TableStore(spark, store_root)
     base = store.manifest()
     run_id = run_identity(inputs, mode, base.sequence)
+    max_length = rules.max_string_length
+    tables = build_curated_tables_once(store, views, purchases, rules)
     keep, _ = split_rejects(tables, max_length)
     check_contracts(keep, max_length)
     if mode == "append":
         check_new_keys(store, keep, run_id)
     for name in TABLE_ORDER:
-        store.write_run(name, run_id, tables[name], too_long(CONTRACTS[name], max_length))
+        store.write_run(name, run_id, tables[name], too_long(CONTRACTS[name], max_length), gather=False)
         if on_table_written:
             on_table_written(name)
     after = store.advance(base, run_id, {name: tables[name].schema for name in TABLE_ORDER}, mode, parts)
@@ -152,16 +165,8 @@ def curate_journey_tables(
     on_table_written: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Read both raw logs, build, check and write the six curated tables."""
-    views = cleaning.clean_page_views(raw_page_views, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    purchases = cleaning.clean_purchases(raw_purchases, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables = build_curated_tables(views, purchases, rules)
-        return publish(
-            spark, tables, store_root, mode, inputs, rules.max_string_length, on_table_written
-        ).persist()
-    finally:
-        views.unpersist()
-        purchases.unpersist()
+    views, purchases = cleaning.clean_page_views(raw_page_views, rules), cleaning.clean_purchases(raw_purchases, rules)
+    return publish(spark, views, purchases, store_root, mode, inputs, rules, on_table_written)
 
 
 def _full(store: TableStore, name: str, parts: Collection[int] | None = None) -> DataFrame:
@@ -213,14 +218,9 @@ def refresh_after_late_batch(
     store = TableStore(spark, store_root)
     users = cleaning.valid_page_views(late_raw_views, rules).select("user_id").union(cleaning.valid_purchases(late_raw_purchases, rules).select("user_id"))
     parts = [r.part for r in users.select(store.part_of("user_id").alias("part")).distinct().collect()]
-    views = upsert_clean_views(_full(store, "user_browsing", parts), late_raw_views, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    purchases = upsert_clean_purchases(stored_clean_purchases(store, parts), late_raw_purchases, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables = build_curated_tables(views, purchases, rules)
-        return publish(spark, tables, store_root, "merge", f"refresh|{inputs}", rules.max_string_length, parts=parts).persist()
-    finally:
-        views.unpersist()
-        purchases.unpersist()
+    views = upsert_clean_views(_full(store, "user_browsing", parts), late_raw_views, rules)
+    purchases = upsert_clean_purchases(stored_clean_purchases(store, parts), late_raw_purchases, rules)
+    return publish(spark, views, purchases, store_root, "merge", f"refresh|{inputs}", rules, parts=parts)
 
 
 def _jdbc_table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:

@@ -150,17 +150,23 @@ class TableStore:
 
     # Writing -----------------------------------------------------------
 
-    def write_run(self, name: str, run_id: str, df: DataFrame, rejected: Column | None = None) -> None:
+    def gathered(self, df: DataFrame) -> DataFrame:
+        """``df`` with each part's rows together, in order of user and session; a part with very many rows is in several tasks."""
+        order = [c for c in ("user_id", "session_id") if c in df.columns]
+        return df.withColumn("part", self.part_of("user_id")).hint("rebalance", "part").sortWithinPartitions("part", *order).drop("part")
+
+    def write_run(self, name: str, run_id: str, df: DataFrame, rejected: Column | None = None, gather: bool = True) -> None:
         """Write one table's rows for ``run_id``; rewriting the same run replaces them.
 
         Rows for which ``rejected`` holds are set apart.  A part with very many
-        rows is written by several tasks.  With a single part there is nothing
-        to gather, so the rows are written where they are.
+        rows is written by several tasks.  Rows read from files that hold
+        :meth:`gathered` rows needn't be gathered again (``gather``), nor those of a
+        store with a single part.
         """
         kind = F.lit(ROWS) if rejected is None else F.when(rejected, REJECTS).otherwise(ROWS)
         part = self.part_of("user_id") if "user_id" in df.columns and self.parts > 1 else F.lit(0)
         placed = df.withColumns({"kind": kind, "part": F.coalesce(part, F.lit(0))})
-        if self.parts > 1:
+        if gather and self.parts > 1:
             placed = placed.hint("rebalance", "kind", "part")
         placed.write.mode("overwrite").partitionBy("kind", "part").parquet(f"{self.root}/{name}/run={run_id}")
 

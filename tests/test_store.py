@@ -122,3 +122,12 @@ def test_jdbc_publish_with_embedded_database(spark, logs):
         assert counts[name].rows_written + counts[name].rows_rejected == df.count()
     with pytest.raises(curation.KeyConflictError):
         curation.publish_jdbc(spark, tables, url, props, mode="append")
+
+
+def test_tables_are_built_once_before_they_are_checked_and_written(spark, logs, monkeypatch):
+    checked = {}
+    monkeypatch.setattr(curation, "check_contracts", lambda tables, max_length: checked.update(tables))
+    curation.curate_journey_tables(spark, logs.raw_page_views, logs.raw_purchases, scratch_folder(spark, "store"))
+    for name in curation.TABLE_ORDER:
+        files = checked[name].inputFiles()
+        assert files and not any(log in f for f in files for log in ("page_views.parquet", "purchases.parquet")), name
