@@ -401,7 +401,7 @@ def curate_journey_tables(spark: SparkSession, folder: str, store_root: str | No
 def upsert_late_page_views(spark: SparkSession, folder: str) -> DataFrame:
     """Store the first delivery's clean views, merge the late ones into the stored table, and return it."""
     logs = _logs(spark, folder)
-    store = TableStore(spark, scratch_folder(spark, "browsing"))
+    store = TableStore(spark, scratch_folder(spark, "browsing"), parts=1)  # always replaced as a whole
     stored = store.replace("user_browsing", logs.views)
     return store.replace("user_browsing", curation.upsert_clean_views(stored, logs.raw_late_page_views))
 
@@ -409,7 +409,7 @@ def upsert_late_page_views(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_late_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Store the first delivery's clean purchases, merge the late ones into the stored table, and return it."""
     logs = _logs(spark, folder)
-    store = TableStore(spark, scratch_folder(spark, "purchases"))
+    store = TableStore(spark, scratch_folder(spark, "purchases"), parts=1)  # always replaced as a whole
     stored = store.replace("clean_purchases", logs.purchases)
     return store.replace("clean_purchases", curation.upsert_clean_purchases(stored, logs.raw_late_purchases))
 
