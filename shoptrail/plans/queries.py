@@ -379,7 +379,7 @@ def session_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     logs = _logs(spark, folder)
-    tables = curation.build_curated_tables(logs.views, logs.purchases)
+    tables = curation.build_curated_tables_once(TableStore(spark, scratch_folder(spark, "curated")), logs.views, logs.purchases)
     return quality.contract_violations(tables, STORED_CONTRACTS)
 
 

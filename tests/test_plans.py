@@ -107,3 +107,7 @@ def test_repeated_keys_are_counted_by_the_whole_key(spark, shuffled_joins, one_h
 def test_segments_are_learned_from_stored_features(spark, small):
     """Training reads its input many times, so the views aren't cleaned again for each."""
     assert not any("page_views.parquet" in f for f in queries.session_clusters(spark, small).inputFiles())
+
+
+def test_contracts_are_checked_on_tables_built_once(spark, small):
+    assert not any("page_views.parquet" in f for f in queries.contract_violations(spark, small).inputFiles())
