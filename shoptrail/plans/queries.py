@@ -212,7 +212,7 @@ def abandonment_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return behaviour.page_transitions(_logs(spark, folder).views)
+    return behaviour.page_transitions(_logs(spark, folder).views_by_hour)
 
 
 def most_likely_next_page(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,15 +220,15 @@ def most_likely_next_page(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_dwell_time(spark: SparkSession, folder: str) -> DataFrame:
-    return behaviour.page_dwell_time(_logs(spark, folder).views)
+    return behaviour.page_dwell_time(_logs(spark, folder).views_by_hour)
 
 
 def long_gap_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return behaviour.long_gap_sessions(_logs(spark, folder).views)
+    return behaviour.long_gap_sessions(_logs(spark, folder).views_by_hour)
 
 
 def sessionize_by_gap(spark: SparkSession, folder: str) -> DataFrame:
-    return behaviour.sessionize_by_gap(_logs(spark, folder).views)
+    return behaviour.sessionize_by_gap(_logs(spark, folder).views_by_hour)
 
 
 def repeat_purchasers(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,17 +351,17 @@ def sample_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def markov_purchase_probability(spark: SparkSession, folder: str) -> DataFrame:
     logs = _logs(spark, folder)
-    return markov.markov_purchase_probability(spark, logs.views, logs.purchases)
+    return markov.markov_purchase_probability(spark, logs.views_by_hour, logs.purchases)
 
 
 def markov_removal_effect(spark: SparkSession, folder: str) -> DataFrame:
     logs = _logs(spark, folder)
-    return markov.markov_removal_effect(spark, logs.views, logs.purchases)
+    return markov.markov_removal_effect(spark, logs.views_by_hour, logs.purchases)
 
 
 def page_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
     logs = _logs(spark, folder)
-    return markov.page_transition_rank(spark, logs.views, behaviour.page_transitions(logs.views))
+    return markov.page_transition_rank(spark, logs.views, behaviour.page_transitions(logs.views_by_hour))
 
 
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:

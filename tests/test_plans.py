@@ -111,3 +111,10 @@ def test_segments_are_learned_from_stored_features(spark, small):
 
 def test_contracts_are_checked_on_tables_built_once(spark, small):
     assert not any("page_views.parquet" in f for f in queries.contract_violations(spark, small).inputFiles())
+
+
+@pytest.mark.parametrize("name", ["page_transitions", "sessionize_by_gap"])
+def test_ordered_views_are_cleaned_and_dealt_once(spark, small, name):
+    df = getattr(queries, name)(spark, small)
+    df.collect()
+    assert plan(df).split("== Initial Plan ==")[0].count("FileScan") == 1
