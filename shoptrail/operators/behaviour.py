@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.expressions import (
@@ -28,7 +28,6 @@ from shoptrail.operators.sequence import (
     DEFAULT_BUCKET_SECONDS,
     spread_over_buckets,
     with_bucket,
-    with_carry_forward,
     with_sequence_context,
 )
 from shoptrail.schemas import KEY
@@ -232,27 +231,26 @@ def sessionize_by_gap(
 ) -> DataFrame:
     """Visits rebuilt from time alone: a user's views split at gaps of ``gap_seconds`` or more.
 
-    A view starts a visit when it is the user's first or comes ``gap_seconds``
-    after the previous view; every view takes the start of the latest visit
-    at or before it (a carry-forward), then visits are aggregated.
+    Each hour of a user is split by itself first.  The pieces, a few for each
+    hour, are then joined to visits where no such gap lies between them.
     """
-    ctx = with_sequence_context(
-        views, ["user_id"], "browse_timestamp", previous=["browse_timestamp"], bucket_seconds=bucket_seconds
-    )
-    is_start = F.col("prev_browse_timestamp").isNull() | (
-        seconds_between("prev_browse_timestamp", "browse_timestamp") >= gap_seconds
-    )
-    starts = ctx.withColumn("_start", F.when(is_start, F.col("browse_timestamp"))).withColumn(
-        "_not_start", F.when(is_start, 0).otherwise(1)
-    )
-    # Rows in the same second share a visit: the starting row sorts first among them.
-    assigned = with_carry_forward(
-        starts, ["user_id"], ["browse_timestamp", "_not_start"], "_start", "visit_start", bucket_seconds
-    )
-    return assigned.groupBy("user_id", "visit_start").agg(
-        F.max("browse_timestamp").alias("visit_end"),
-        F.count(F.lit(1)).alias("views"),
-        F.count_distinct("session_id").alias("session_ids"),
+    def start(by: Window, begin: str, end: str):
+        """``begin`` where a visit starts, which is after a gap or without a row before; else null."""
+        previous = F.lag(end).over(by)
+        return F.when(previous.isNull() | (seconds_between(previous, begin) >= gap_seconds), F.col(begin))
+
+    hour = Window.partitionBy("user_id", BUCKET).orderBy("browse_timestamp")
+    split = with_bucket(views, "browse_timestamp", bucket_seconds).withColumn("_start", start(hour, "browse_timestamp", "browse_timestamp"))
+    pieces = split.withColumn("_piece", F.max("_start").over(hour)).groupBy("user_id", BUCKET, "_piece").agg(
+        F.max("browse_timestamp").alias("_end"), F.count(F.lit(1)).alias("_views"), F.collect_set("session_id").alias("_sessions")
+    )
+    user = Window.partitionBy("user_id").orderBy("_piece")
+    visits = pieces.withColumn("_start", start(user, "_piece", "_end")).withColumn("visit_start", F.max("_start").over(user))
+    # One row for each session of a piece, of which the first has the piece's views.
+    return visits.select("user_id", "visit_start", "_end", "_views", F.posexplode_outer("_sessions").alias("_place", "_session")).groupBy("user_id", "visit_start").agg(
+        F.max("_end").alias("visit_end"),
+        F.sum(F.when(F.coalesce("_place", F.lit(0)) == 0, F.col("_views"))).alias("views"),
+        F.count_distinct("_session").alias("session_ids"),
     )
 
 
