@@ -37,3 +37,8 @@ def test_typed_csv_scan_matches_parquet(spark, small):
     from_parquet = raw.read_page_views(spark, f"{small}/page_views.parquet")
     assert from_csv.exceptAll(from_parquet).count() == 0
     assert from_parquet.exceptAll(from_csv).count() == 0
+
+
+def test_landed_logs_are_compressed(spark, tmp_path):
+    raw.land_log(spark.createDataFrame([("U1", "S1", "1653868800", "PAGE1")], "user string, session_id string, timestamp string, page string"), str(tmp_path / "log"))
+    assert [p.suffixes for p in (tmp_path / "log").glob("part-*")] == [[".csv", ".gz"]]
