@@ -155,7 +155,8 @@ def purchase_paths(first: DataFrame, last: DataFrame, views: DataFrame) -> DataF
     ``end_time`` is the earliest purchase; only the last touch is filtered,
     so the time can reach a day or more.
     """
-    steps = views.groupBy(*KEY).agg(F.count(F.lit(1)).alias("steps"))
+    # Counting pages, which are never null, needs the columns that both touches need, so all three can share one pass over the views.
+    steps = views.groupBy(*KEY).agg(F.count("page").alias("steps"))
     f = first.select(
         *KEY,
         F.col("browse_timestamp").alias("start_time"),

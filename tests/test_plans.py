@@ -118,3 +118,9 @@ def test_ordered_views_are_cleaned_and_dealt_once(spark, small, name):
     df = getattr(queries, name)(spark, small)
     df.collect()
     assert plan(df).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_purchase_paths_clean_the_views_once(spark, small):
+    df = queries.purchase_paths(spark, small)
+    df.collect()
+    assert len(re.findall(r"FileScan .*page_views\.parquet", plan(df).split("== Initial Plan ==")[0])) == 1
