@@ -263,7 +263,9 @@ def ordered_page_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def common_purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
     logs = _logs(spark, folder)
-    return behaviour.common_purchase_paths(logs.views, logs.purchases, logs.time_to_purchase)
+    views = logs.views_by_hour
+    durations = journeys.time_to_purchase(journeys.first_touch(views, logs.purchases), logs.rules)
+    return behaviour.common_purchase_paths(views, logs.purchases, durations)
 
 
 # Users across sessions -----------------------------------------------------
