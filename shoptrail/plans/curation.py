@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.rules import DEFAULT_RULES, CleaningRules
 from shoptrail.operators import cleaning, journeys
 from shoptrail.operators.quality import contract_violations
-from shoptrail.plans.scratch import stored
+from shoptrail.plans.scratch import passing_folder, stored
 from shoptrail.schemas import KEY, WRITE_CONTRACTS, TableContract
 from shoptrail.sources.store import REJECTS, ROWS, TableStore
 
@@ -54,9 +54,11 @@ def build_curated_tables(
     }
 
 
-def build_curated_tables_once(store: TableStore, views: DataFrame, purchases: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+def build_curated_tables_once(
+    store: TableStore, views: DataFrame, purchases: DataFrame, rules: CleaningRules = DEFAULT_RULES, within: str | None = None
+) -> dict[str, DataFrame]:
     """The six curated tables in intermediate files, gathered as ``store`` keeps them, for jobs that read them several times."""
-    return build_curated_tables(views, stored(purchases, "purchases"), rules, lambda table: stored(store.gathered(table), "table"))
+    return build_curated_tables(views, stored(purchases, "purchases", within), rules, lambda table: stored(store.gathered(table), "table", within))
 
 
 def too_long(contract: TableContract, max_length: int):
@@ -138,18 +140,19 @@ def publish(
     base = store.manifest()
     run_id = run_identity(inputs, mode, base.sequence)
     max_length = rules.max_string_length
-    tables = build_curated_tables_once(store, views, purchases, rules)
-    keep, _ = split_rejects(tables, max_length)
-    check_contracts(keep, max_length)
-    if mode == "append":
-        check_new_keys(store, keep, run_id)
-    for name in TABLE_ORDER:
-        store.write_run(name, run_id, tables[name], too_long(CONTRACTS[name], max_length), gather=False)
-        if on_table_written:
-            on_table_written(name)
-    after = store.advance(base, run_id, {name: tables[name].schema for name in TABLE_ORDER}, mode, parts)
-    counted = lambda run: mode != "append" or run == run_id
-    counts = [(name, *(store.read(after, name, kind, runs=counted).count() for kind in (ROWS, REJECTS))) for name in TABLE_ORDER]
+    with passing_folder(spark, "tables") as folder:
+        tables = build_curated_tables_once(store, views, purchases, rules, folder)
+        keep, _ = split_rejects(tables, max_length)
+        check_contracts(keep, max_length)
+        if mode == "append":
+            check_new_keys(store, keep, run_id)
+        for name in TABLE_ORDER:
+            store.write_run(name, run_id, tables[name], too_long(CONTRACTS[name], max_length), gather=False)
+            if on_table_written:
+                on_table_written(name)
+        after = store.advance(base, run_id, {name: tables[name].schema for name in TABLE_ORDER}, mode, parts)
+        counted = lambda run: mode != "append" or run == run_id
+        counts = [(name, *(store.read(after, name, kind, runs=counted).count() for kind in (ROWS, REJECTS))) for name in TABLE_ORDER]
     store.commit(after)
     return spark.createDataFrame(counts, "table_name string, rows_written bigint, rows_rejected bigint")
 

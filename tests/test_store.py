@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.plans import curation
+from shoptrail.plans import curation, scratch
 from shoptrail.plans.catalog import ShopLogs
 from shoptrail.plans.scratch import scratch_folder
 from shoptrail.sources.store import TableStore
@@ -131,3 +131,9 @@ def test_tables_are_built_once_before_they_are_checked_and_written(spark, logs,
     for name in curation.TABLE_ORDER:
         files = checked[name].inputFiles()
         assert files and not any(log in f for f in files for log in ("page_views.parquet", "purchases.parquet")), name
+
+
+def test_curation_leaves_only_the_store(spark, logs, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "scratch_folder", lambda spark, purpose: str(tmp_path / purpose))
+    curation.curate_journey_tables(spark, logs.raw_page_views, logs.raw_purchases, str(tmp_path / "store"))
+    assert [p.name for p in tmp_path.iterdir() if p.is_dir()] == ["store"]
