@@ -60,6 +60,22 @@ def total(*tables: DataFrame) -> DataFrame:
     return out.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
+def inverse(matrix: np.ndarray) -> np.ndarray:
+    """Inverse of I - Q for the moves Q of a chain that ends, by Gauss-Jordan steps, which need no pivoting for it.
+
+    ``np.linalg.inv`` runs on several threads from some hundred states on.  These
+    can wait for ever in a process that has started Spark, as that forks it.
+    """
+    out = matrix.copy()
+    for k in range(len(out)):
+        scale, column = 1 / out[k, k], out[:, k].copy()
+        row = out[k] * scale
+        out -= column[:, None] * row
+        out[k], out[:, k] = row, -column * scale
+        out[k, k] = scale
+    return out
+
+
 @dataclass
 class Visits:
     """Expected visits N = 1 + Q + Q^2 + ... of a chain, in blocks of common and rare states.
@@ -99,7 +115,7 @@ class Visits:
         matrix = np.eye(len(names))
         for r in total(block(True, True), product(block(True, False), back)).collect():  # at most core * core rows
             matrix[index[r.src], index[r.dst]] -= r.w
-        return cls(spark, names, np.linalg.inv(matrix), among, into, back)
+        return cls(spark, names, inverse(matrix), among, into, back)
 
     def _core(self, values: np.ndarray) -> DataFrame:
         return self.spark.createDataFrame(list(zip(self.core, values.tolist())), "state string, value double")
@@ -114,7 +130,7 @@ class Visits:
         own = vector.join(F.broadcast(self._core(np.zeros(len(self.core))).select("state")), "state")
         sums = {r.state: r.value for r in total(own, times(self.back if left else self.into, vector)).collect()}
         values = np.array([sums.get(c, 0.0) for c in self.core])
-        known = self._core(values @ self.inverse if left else self.inverse @ values)
+        known = self._core(((self.inverse.T if left else self.inverse) * values).sum(axis=1))
         return total(known, times(self.among, vector), times(self.into if left else self.back, known))
 
     def own(self) -> DataFrame:

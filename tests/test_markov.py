@@ -107,3 +107,10 @@ def test_page_rank(spark, tiny):
         else:
             rhs += 0.85 * r[a] / n
     assert np.allclose(r, rhs, rtol=1e-9)
+
+
+def test_inverse_of_a_chain_with_many_common_states(spark):
+    # In a process that has started Spark, a solver with several threads can wait for ever at this size.
+    moves = np.random.default_rng(1).random((400, 400)) ** 8
+    chain = np.eye(400) - 0.99 * moves / moves.sum(axis=1)[:, None]
+    assert np.allclose(np.einsum("ij,jk", chain, markov.inverse(chain)), np.eye(400), rtol=0, atol=1e-10)
