@@ -198,10 +198,11 @@ def loaded(path: str) -> Bpe:
     return Bpe(path)
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids", short: bool = False) -> DataFrame:
     """``docs`` with a binary column ``ids``: the whole text's token ids as little-endian unsigned 32-bit integers.
 
-    A null or empty text has no tokens.  An existing column ``ids`` is replaced.
+    With ``short`` they are 16-bit integers, for vocabularies whose ids are all below
+    65,536.  A null or empty text has no tokens.  An existing column ``ids`` is replaced.
     ``vocabulary`` is a file that every executor can open.
     """
     bound_batches(docs.sparkSession)
@@ -211,7 +212,10 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "tok
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = loaded(vocabulary)
         for b in pieces(batches, text, PIECE):
-            out = pa.array(coder.encode([t or "" for t in b.column(text).to_pylist()]), pa.binary())
+            coded = coder.encode([t or "" for t in b.column(text).to_pylist()])
+            if short:
+                coded = [np.frombuffer(i, "<u4").astype("<u2").tobytes() for i in coded]
+            out = pa.array(coded, pa.binary())
             yield pa.RecordBatch.from_arrays([*b.columns, out], names=[*b.schema.names, ids])
 
     return docs.mapInArrow(run, schema)

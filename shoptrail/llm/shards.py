@@ -55,15 +55,11 @@ def training_order(docs: DataFrame, vocabulary: str, end: int, length: int = 102
     """
     stride = 2 * length
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.uint16(end).tobytes()
-        for b in batches:
-            ids = [np.frombuffer(i, "<u4").astype("<u2").tobytes() + last for i in b.column("token_ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array([-(-len(i) // stride) for i in ids], pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "sequences", "ids"])
-
     group = F.expr(f"pmod(xxhash64(doc_id), {GROUPS})")
-    coded = encode(docs.select("doc_id", "text"), vocabulary).select("doc_id", "token_ids")
-    coded = saved(coded.mapInArrow(cut, "doc_id long, sequences long, ids binary"), "tokens")
+    # Encoding is the only Python step here: with a second one, each task would keep two workers that hold the vocabulary.
+    coded = encode(docs.select("doc_id", "text"), vocabulary, short=True)
+    coded = coded.select("doc_id", F.concat("token_ids", F.lit(np.uint16(end).tobytes())).alias("ids"))
+    coded = saved(coded.select("doc_id", F.expr(f"(octet_length(ids) + {stride - 1}) div {stride}").alias("sequences"), "ids"), "tokens")
     counts = {r[0]: r[1] for r in coded.groupBy(group).agg(F.sum("sequences")).collect()}
     starts = np.cumsum([0, *(counts.get(g, 0) for g in range(GROUPS))])
     total = int(starts[-1])

@@ -34,6 +34,11 @@ def test_ids_and_texts_equal_the_tokenizers_library(spark, docs, vocabulary):
         assert r.decoded == known.decode(ids, skip_special_tokens=False)
 
 
+def test_short_ids_take_two_bytes_each(docs, vocabulary):
+    whole, short = ({r.doc_id: np.frombuffer(r.token_ids, kind).tolist() for r in encode(docs, vocabulary, short=s).collect()} for s, kind in ((False, "<u4"), (True, "<u2")))
+    assert short == whole
+
+
 def test_shards_hold_every_sequence_once(docs, vocabulary):
     known = Tokenizer.from_file(vocabulary)
     want = []
