@@ -168,7 +168,7 @@ class TableStore:
         placed = df.withColumns({"kind": kind, "part": F.coalesce(part, F.lit(0))})
         if gather and self.parts > 1:
             placed = placed.hint("rebalance", "kind", "part")
-        placed.write.mode("overwrite").partitionBy("kind", "part").parquet(f"{self.root}/{name}/run={run_id}")
+        placed.write.mode("overwrite").option("compression", "zstd").partitionBy("kind", "part").parquet(f"{self.root}/{name}/run={run_id}")
 
     def _written(self, name: str, run_id: str) -> dict[str, list[str]]:
         """The parts that a run has written, by kind."""

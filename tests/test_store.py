@@ -137,3 +137,10 @@ def test_curation_leaves_only_the_store(spark, logs, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "scratch_folder", lambda spark, purpose: str(tmp_path / purpose))
     curation.curate_journey_tables(spark, logs.raw_page_views, logs.raw_purchases, str(tmp_path / "store"))
     assert [p.name for p in tmp_path.iterdir() if p.is_dir()] == ["store"]
+
+
+def test_stored_files_are_packed_tightly(spark, tmp_path):
+    rows = spark.createDataFrame([("U1", "S1")], "user_id string, session_id string")
+    assert TableStore(spark, str(tmp_path)).replace("sessions", rows).count() == 1
+    assert all(f.name.endswith(".zstd.parquet") for f in tmp_path.rglob("*.parquet"))
+    assert all(f.endswith(".zstd.parquet") for f in scratch.stored(rows, "sessions").inputFiles())
