@@ -211,3 +211,9 @@ def test_bounce_and_funnel(spark, logs):
 
 def test_event_time_spacing_helper():
     assert T0 + 86400 == int((datetime(2022, 5, 31, 9) - datetime(1970, 1, 1)) / timedelta(seconds=1))
+
+
+def test_checks_parse_each_value_once(spark):
+    raw = spark.createDataFrame([("u1", "s1", "1654012345", "page1")], RAW_PAGE_VIEWS)
+    plan = cleaning.valid_page_views(raw)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("upper(user") == plan.count("upper(page") == plan.count("rlike(timestamp") == 1
