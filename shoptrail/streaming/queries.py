@@ -81,8 +81,17 @@ def stream_page_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _windowed_views(views: DataFrame, duration: str, slide: str | None = None) -> DataFrame:
-    w = F.window("browse_timestamp", duration, slide) if slide else F.window("browse_timestamp", duration)
-    return views.groupBy(w.alias("w"), "page").agg(F.count(F.lit(1)).alias("views")).select(
+    """Views per page and window; a ``slide`` must divide the ``duration``.
+
+    Sliding windows are made of whole slides, so views are counted by slide first, and only
+    the counts go to every window that they are in.
+    """
+    step = F.window("browse_timestamp", slide or duration)
+    counts = views.groupBy(step.alias("w"), "page").agg(F.count(F.lit(1)).alias("views"))
+    if slide:
+        counts = counts.select(F.col("w.start").alias("start"), "page", "views")
+        counts = counts.groupBy(F.window("start", duration, slide).alias("w"), "page").agg(F.sum("views").alias("views"))
+    return counts.select(
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),
         F.col("w.end").cast("timestamp_ntz").alias("window_end"),
         "page",
@@ -125,4 +134,3 @@ def stream_time_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_last_touch_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.last_touch_before_purchase(_clean_views(spark, folder), _clean_purchases(spark, folder))
-

@@ -89,3 +89,15 @@ def test_a_long_stream_does_not_rewrite_its_table_for_each_batch(spark):
     assert got == {s: min(page(n) for n in (s - 1, s) if 0 <= n < 17) for s in range(18)}
     # Each row once with its batch, and once more when 8 batches are merged.
     assert spark.read.parquet(f"{path}/merged").count() <= 2 * 2 * 17
+
+
+def test_views_are_counted_before_they_go_to_sliding_windows(spark):
+    views = spark.range(5).selectExpr("timestamp_ntz'2022-06-01 00:14:59' + make_dt_interval(0, 0, 0, id) as browse_timestamp", "'PAGE1' as page")
+    windows = streaming._windowed_views(views, "60 minutes", "15 minutes")
+    got = {(str(r.window_start), str(r.window_end)): r.views for r in windows.collect()}
+    assert got == {
+        ("2022-05-31 23:15:00", "2022-06-01 00:15:00"): 1, ("2022-05-31 23:30:00", "2022-06-01 00:30:00"): 5, ("2022-05-31 23:45:00", "2022-06-01 00:45:00"): 5,
+        ("2022-06-01 00:00:00", "2022-06-01 01:00:00"): 5, ("2022-06-01 00:15:00", "2022-06-01 01:15:00"): 4,
+    }
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.rindex("Aggregate")  # the plan's first lines are its last steps
