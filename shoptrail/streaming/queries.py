@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import behaviour, journeys, reports
-from shoptrail.plans.scratch import scratch_folder
+from shoptrail.plans.scratch import scratch_folder, stored
 from shoptrail.schemas import JOURNEY_COLUMNS, KEY, RAW_PAGE_VIEWS, RAW_PURCHASES
 from shoptrail.streaming import jobs
 
@@ -133,4 +133,8 @@ def stream_time_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_last_touch_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    return journeys.last_touch_before_purchase(_clean_views(spark, folder), _clean_purchases(spark, folder))
+    """Only views of buying sessions can be a last touch, so the others are left out before any view is put in order."""
+    views, purchases = _clean_views(spark, folder), _clean_purchases(spark, folder)
+    bought = stored(views.join(purchases.select(*KEY).distinct(), KEY, "left_semi"), "bought-views")
+    return journeys.last_touch_before_purchase(bought, purchases)
+

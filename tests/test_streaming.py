@@ -5,10 +5,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import cleaning
+from shoptrail.operators import cleaning, journeys
 from shoptrail.plans.catalog import ShopLogs
 from shoptrail.plans.scratch import scratch_folder
-from shoptrail.schemas import RAW_PAGE_VIEWS
+from shoptrail.schemas import KEY, RAW_PAGE_VIEWS
 from shoptrail.streaming import jobs
 from shoptrail.streaming import queries as streaming
 from shoptrail.streaming.sinks import MergeSink
@@ -101,3 +101,11 @@ def test_views_are_counted_before_they_go_to_sliding_windows(spark):
     }
     plan = windows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Expand") < plan.rindex("Aggregate")  # the plan's first lines are its last steps
+
+
+def test_last_touches_are_sought_among_views_of_buying_sessions(spark, small):
+    logs = ShopLogs(spark, small)
+    got = streaming.stream_last_touch_before_purchase(spark, small)
+    files = [f for f in got.inputFiles() if "clean-purchases" not in f]
+    assert spark.read.parquet(*files).join(logs.purchases, KEY, "left_anti").count() == 0
+    assert same_rows(got, journeys.last_touch_before_purchase(logs.views, logs.purchases))
